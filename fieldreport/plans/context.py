@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +20,22 @@ def latest_camp_day(inputs: Inputs) -> dt.date:
     A one-column aggregate; the month-to-date window then ends at that day's midnight.
     """
     value = inputs.user_tests.agg(F.max(F.to_date("camp_ts")).alias("d")).first()["d"]
-    return value if value is not None else dt.date.today()
+    if value is None:
+        raise ValueError("no camp times on record; pass as_of explicitly")
+    return value
 
 
-@dataclass
 class Job:
-    spark: SparkSession
-    inputs: Inputs
-    as_of: dt.date
+    """Inputs of one run. `as_of` is resolved from the data only when a report needs it."""
+
+    def __init__(self, spark: SparkSession, inputs: Inputs, as_of: dt.date | str | None = None):
+        self.spark = spark
+        self.inputs = inputs
+        self._as_of = as_date(as_of) if as_of is not None else None
+
+    @cached_property
+    def as_of(self) -> dt.date:
+        return self._as_of if self._as_of is not None else latest_camp_day(self.inputs)
 
     @cached_property
     def config(self) -> DataFrame:
@@ -40,6 +47,4 @@ class Job:
 
 
 def job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Job:
-    inputs = load_inputs(spark, root)
-    day = as_date(as_of) if as_of is not None else latest_camp_day(inputs)
-    return Job(spark, inputs, day)
+    return Job(spark, load_inputs(spark, root), as_of)

@@ -38,7 +38,9 @@ def roster_documents(config: DataFrame, bucket_objects: DataFrame) -> DataFrame:
 
 
 def parse_document(body: Column) -> Column:
-    return F.from_json(body, schemas.ROSTER_DOCUMENT)
+    """The document as a map of maps; null unless every top-level value is an object."""
+    doc = F.from_json(body, schemas.ROSTER_DOCUMENT)
+    return F.when(F.forall(F.map_values(doc), lambda v: v.isNotNull()), doc)
 
 
 def is_roster_document(body: Column) -> Column:
