@@ -502,3 +502,66 @@ SELECT c.tenant_id, c.tenant_name, CAST(coalesce(ppl.employees, 0) AS BIGINT) AS
   CAST(coalesce(ppl.active, 0) AS BIGINT) AS active_employees, CAST(coalesce(tot.c, 0) AS BIGINT) AS total_camps,
   CAST(coalesce(tot.t, 0) AS BIGINT) AS total_tests, c.rx_key IS NOT NULL AS has_rx
 FROM cfg c JOIN gooddocs g USING (tenant_id) LEFT JOIN ppl USING (tenant_id) LEFT JOIN tot USING (tenant_id)"""
+
+LIVE_EMPLOYEE_CAMPS_SQL = _with(_COUNTED) + """SELECT tenant_id, emp_id, CAST(date_trunc('month', camp_ts) AS DATE) AS month,
+  count(DISTINCT test_id) AS tests,
+  count(DISTINCT (doctor_id, doctor_name, org_id, CAST(camp_ts AS DATE))) AS camps
+FROM ct GROUP BY ALL"""
+
+LIVE_ORG_RX_TOTALS_SQL = _with(_CFG) + f""", r AS (
+  SELECT x.*, c.rx_key,
+         CASE WHEN {_IS_OBJ.replace('prescriptions', 'x.prescriptions')}
+              THEN json_extract_string(x.prescriptions, '$."' || c.rx_key || '"') END AS v
+  FROM rx_entries x JOIN cfg c USING (tenant_id)
+  WHERE c.rx_key IS NOT NULL AND x.is_deleted = 0 AND x.camp_ts IS NOT NULL
+    AND x.tenant_id IN (SELECT account_id FROM accounts))
+SELECT tenant_id, org_id, CAST(camp_ts AS DATE) AS camp_date, count(*) AS rows,
+  CAST(sum({_left('v')}) AS BIGINT) AS total_rx, CAST(sum({_right('v')}) AS BIGINT) AS total_strips
+FROM r GROUP BY ALL"""
+
+DAILY_ON_TIME_COUNTS_SQL = _with(_COUNTED) + """, k AS (
+  SELECT tenant_id, CAST(camp_ts AS DATE) AS camp_date, test_id,
+         max(CASE WHEN created_ts <= CAST(CAST(camp_ts AS DATE) AS TIMESTAMP) + INTERVAL 3 DAY THEN 1 ELSE 0 END) AS on_time
+  FROM ct GROUP BY ALL)
+SELECT tenant_id, camp_date, CAST(sum(on_time) AS BIGINT) AS on_time_tests, CAST(sum(1 - on_time) AS BIGINT) AS late_tests
+FROM k GROUP BY ALL"""
+
+ROSTER_CHANGES_SQL = _with(_CFG, _ROSTER) + r""", snaps AS (
+  SELECT c.tenant_id, b.body, regexp_extract(b.path, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 2) AS d
+  FROM bucket_objects b JOIN cfg c
+    ON regexp_matches(b.path, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$')
+   AND regexp_extract(b.path, '^(.*)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.json$', 1) || '.json' = c.roster_path
+  WHERE b.body IS NOT NULL AND json_valid(b.body) AND json_type(b.body) = 'OBJECT'),
+sent0 AS (SELECT s.tenant_id, s.d, e.key AS emp_id, e.value, e.id, e.type FROM snaps s, json_each(s.body) e),
+sgood AS (SELECT DISTINCT tenant_id, d FROM snaps EXCEPT SELECT tenant_id, d FROM sent0 WHERE type <> 'OBJECT'),
+slatest AS (SELECT tenant_id, max(d) AS d FROM sgood GROUP BY ALL),
+sent AS (SELECT e.* FROM sent0 e JOIN slatest l USING (tenant_id, d)),
+slast AS (SELECT * FROM sent QUALIFY row_number() OVER (PARTITION BY tenant_id, emp_id ORDER BY id DESC) = 1),
+snap AS (
+  SELECT tenant_id, emp_id,
+         json_extract_string(value, '$.mr_name') AS name, json_extract_string(value, '$.mr_designation') AS designation,
+         json_extract_string(value, '$.abm_name') AS abm_name, json_extract_string(value, '$.rbm_name') AS rbm_name,
+         json_extract_string(value, '$.sm_name') AS sm_name, json_extract_string(value, '$.state') AS state,
+         json_extract_string(value, '$.city') AS city, json_extract_string(value, '$.mr_region') AS hq
+  FROM slast WHERE json_extract_string(value, '$.mr_name') IS DISTINCT FROM 'Training'),
+cur AS (SELECT * FROM roster WHERE tenant_id IN (SELECT tenant_id FROM slatest)),
+j AS (
+  SELECT coalesce(c.tenant_id, s.tenant_id) AS tenant_id, coalesce(c.emp_id, s.emp_id) AS emp_id,
+    CASE WHEN s.emp_id IS NULL THEN 'added' WHEN c.emp_id IS NULL THEN 'removed'
+         WHEN (c.name, c.designation, c.abm_name, c.rbm_name, c.sm_name, c.state, c.city, c.hq)
+              IS DISTINCT FROM (s.name, s.designation, s.abm_name, s.rbm_name, s.sm_name, s.state, s.city, s.hq)
+         THEN 'changed' END AS change
+  FROM cur c FULL OUTER JOIN (SELECT * FROM snap WHERE tenant_id IN (SELECT tenant_id FROM gooddocs)) s
+    ON c.tenant_id = s.tenant_id AND c.emp_id = s.emp_id)
+SELECT * FROM j WHERE change IS NOT NULL"""
+
+EMPLOYEE_DOCTOR_REPORT_SQL = _with(_P, _VT, _VRX, _CFG, _RXP, _TS, _DM, _ROSTER) + """, slots AS (
+  SELECT tenant_id, emp_id, sum(doc_total_camps) AS total_camps,
+         list({'doctor_name': doctor_name, 'doctor_id': doctor_id, 'doc_total_camps': doc_total_camps,
+               'total_tests': total_tests, 'total_rx': total_rx, 'total_strips': total_strips}
+              ORDER BY doctor_id NULLS FIRST, doctor_name NULLS FIRST, doc_total_camps NULLS FIRST,
+                       total_tests NULLS FIRST, total_rx NULLS FIRST, total_strips NULLS FIRST) AS doctors
+  FROM dm WHERE emp_id IS NOT NULL GROUP BY ALL)
+SELECT r.tenant_id, r.emp_id, r.name, r.designation, r.abm_name, r.rbm_name, r.sm_name, r.state, r.city, r.hq,
+  CAST(s.total_camps AS BIGINT) AS total_camps, coalesce(s.doctors, []) AS doctors
+FROM roster r LEFT JOIN slots s USING (tenant_id, emp_id)"""

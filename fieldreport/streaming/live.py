@@ -28,8 +28,24 @@ def state_root(spark: SparkSession, job: str, source: str) -> str:
     return f"{checkpoint_dir(spark)}/streams/{job}/{tag}"
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return spark.readStream.schema(schemas.TABLES[table]).parquet(f"{root.rstrip('/')}/{table}.parquet")
+    """A file stream of `<root>/<table>.parquet`, whether that is a folder of files or one file.
+
+    New files in the folder are picked up in modification order; a single-file table is
+    streamed from its parent folder with a file-name filter.
+    """
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(schemas.TABLES[table])
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root.rstrip("/"))
 
 
 def _batch_writer(sink: str):
