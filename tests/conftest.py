@@ -1,9 +1,12 @@
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -29,3 +32,8 @@ def data_dir():
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="fieldreport-case-")
