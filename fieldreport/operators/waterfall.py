@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fieldreport.functions.text import is_vacant, vacancy_label
 from fieldreport.operators import hierarchy as h
+from fieldreport.session import materialize
 
 WATERFALL_COLUMNS = ["tenant_id", "row_order", "row_kind", "emp_id", "name", "designation", "abm_name",
                      "rbm_name", "sm_name", "state", "city", "hq", "total_camps", "expected_camps",
@@ -109,7 +110,7 @@ def standard_summary(roster: DataFrame, camps: DataFrame, mr_quota: int = 4,
 
 
 def waterfall_standard(roster: DataFrame, camps: DataFrame) -> DataFrame:
-    return team_waterfall(standard_summary(roster, camps, 4))
+    return team_waterfall(materialize(standard_summary(roster, camps, 4)))
 
 
 def reroll(waterfall: DataFrame) -> DataFrame:
@@ -130,8 +131,8 @@ def reroll(waterfall: DataFrame) -> DataFrame:
 
 def waterfall_reconciled(roster: DataFrame, camps: DataFrame) -> DataFrame:
     """Standard waterfall at 2 per MR with one placeholder manager per tenant, then re-rolled."""
-    summary = standard_summary(roster, camps, 2, h.placeholder_managers(roster))
-    return reroll(team_waterfall(summary))
+    summary = materialize(standard_summary(roster, camps, 2, h.placeholder_managers(roster)))
+    return reroll(materialize(team_waterfall(summary)))
 
 
 def cascade_summary(roster: DataFrame, camps: DataFrame, abm_quota: int = 2) -> DataFrame:
@@ -251,8 +252,9 @@ def fill_gaps_cascade(wf: DataFrame, abm_quota: int = 2) -> DataFrame:
 
 
 def waterfall_cascade(roster: DataFrame, camps: DataFrame, abm_quota: int = 2) -> DataFrame:
-    first = team_waterfall(cascade_summary(roster, camps, abm_quota), vacant_abm_quota=abm_quota)
-    rows = fill_gaps_cascade(first, abm_quota)
+    summary = materialize(cascade_summary(roster, camps, abm_quota))
+    first = materialize(team_waterfall(summary, vacant_abm_quota=abm_quota))
+    rows = materialize(fill_gaps_cascade(first, abm_quota))
     return _number(rows, _filled_keys(rows, "row_order"))
 
 
@@ -297,7 +299,7 @@ def waterfall_area_leaf(roster: DataFrame, camps: DataFrame, quota: int = 4) ->
     is added when its group has no SM row, summing its real RBM rows if any, else its
     ABM rows. Filled rows keep percent 0.
     """
-    s = area_leaf_summary(roster, camps, quota)
+    s = materialize(area_leaf_summary(roster, camps, quota))
     d = F.col("designation")
     rbm_fill = F.coalesce(F.col("rbm_name"), F.lit(""))
     first_block = ["tenant_id", "sm_name", "_rbmf"]
@@ -306,7 +308,7 @@ def waterfall_area_leaf(roster: DataFrame, camps: DataFrame, quota: int = 4) ->
          .withColumn("_fs1", _first(["tenant_id", "sm_name"], d == "sm", [F.col("emp_id")])))
     keep = ((d == "abm") & F.col("sm_name").isNotNull()) \
         | ((d == "rbm") & F.col("sm_name").isNotNull() & F.col("_fr1")) | ((d == "sm") & F.col("_fs1"))
-    wf = s.where(keep).drop("_rbmf", "_fr1", "_fs1").withColumn("row_kind", F.lit("real"))
+    wf = materialize(s.where(keep).drop("_rbmf", "_fr1", "_fs1").withColumn("row_kind", F.lit("real")))
     sm_present = _any(["tenant_id", "sm_name"], d == "sm")
     rbm_present = _any(BLOCK, d == "rbm")
     flagged = (wf.withColumn("_smp", sm_present).withColumn("_rbp", rbm_present)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldreport.functions.window import as_date
+from fieldreport.session import materialize
 from fieldreport.sources.config import clean_tenant_config
 from fieldreport.sources.roster import load_rosters
 from fieldreport.sources.tables import Inputs, load_inputs
@@ -43,7 +44,8 @@ class Job:
 
     @cached_property
     def roster(self) -> DataFrame:
-        return load_rosters(self.config, self.inputs.bucket_objects)
+        """Current employees of every configured tenant, materialized once per job."""
+        return materialize(load_rosters(self.config, self.inputs.bucket_objects))
 
 
 def job(spark: SparkSession, root: str, as_of: dt.date | str | None = None) -> Job:

@@ -22,7 +22,7 @@ from fieldreport.presets import PRESETS
 from fieldreport.sources import catalog
 from fieldreport.sources.config import clean_tenant_config
 from fieldreport.sources.tables import load_inputs
-from fieldreport.session import output_dir
+from fieldreport.session import materialize, output_dir
 from fieldreport.streaming import live
 
 DEFAULT_HISTORY_START = dt.date(2026, 9, 1)
@@ -33,7 +33,8 @@ def _metrics(j: Job) -> DataFrame:
 
 
 def _camps(j: Job) -> DataFrame:
-    return facts.doctor_slots(_metrics(j)).select("tenant_id", "emp_id", "total_camps")
+    """Month-to-date camps per employee, materialized: every hierarchy report starts here."""
+    return materialize(facts.employee_totals(_metrics(j)).select("tenant_id", "emp_id", "total_camps"))
 
 
 def _summary(j: Job, quota: int = 4) -> DataFrame:

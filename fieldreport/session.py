@@ -60,3 +60,15 @@ def output_dir(spark: SparkSession) -> str:
 
 def run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def materialize(df):
+    """Write `df` to the shared checkpoint folder and continue from there.
+
+    Used for the roster-sized tables (employees, their camps, a preset's summary) that
+    a report reads in many branches: lineage is cut, so neither the fact aggregation
+    nor the roster parsing runs again per branch, and a lost executor re-reads the
+    checkpoint instead of recomputing it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
