@@ -6,8 +6,8 @@ ordering key per tenant gives `row_order`. `row_kind` tells real rows from synth
 ones: `vacant` (vacant posts), `placeholder` (missing managers) and `filled` (gap fill).
 
 Ordering compares names in binary order with nulls last. Rows with equal keys are
-ordered by emp_id. The final per-tenant numbering sorts one tenant's report lines in
-one task; a report is roster-sized (one line per employee plus subtotals).
+ordered by emp_id. Numbering sorts within one regional block at a time and shifts each
+block by the size of the blocks before it, so no task sorts a whole tenant.
 """
 
 from __future__ import annotations
@@ -45,9 +45,28 @@ def _synthetic(df: DataFrame, designation: str, name: Column, abm: Column, rbm:
         "total_camps", "expected_camps", "execution_percent", *[c for c in df.columns if c.startswith("_k")])
 
 
-def _number(rows: DataFrame, keys: list[Column]) -> DataFrame:
-    w = Window.partitionBy("tenant_id").orderBy(*keys)
-    return rows.withColumn("row_order", F.row_number().over(w)).select(*WATERFALL_COLUMNS)
+def _number(rows: DataFrame, keys: list[Column], blocks: list[Column]) -> DataFrame:
+    """Number each tenant's rows 1.. in `keys` order without sorting a whole tenant in one task.
+
+    The leading keys are the `blocks` columns (ascending, nulls last). Rows are numbered
+    within each block (one regional team, a few dozen lines) and shifted by the number
+    of rows in the tenant's earlier blocks, a running sum over one row per block.
+    """
+    names = [f"_blk{i}" for i in range(len(blocks))]
+    tagged = rows.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
+    within = Window.partitionBy("tenant_id", *names).orderBy(*keys[len(blocks):])
+    tagged = tagged.withColumn("_rn", F.row_number().over(within))
+    sizes = tagged.groupBy("tenant_id", *names).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy("tenant_id").orderBy(*[F.col(n).asc_nulls_last() for n in names])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(F.col("tenant_id").alias("_t"), *[F.col(n).alias(f"{n}_o") for n in names],
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cond = F.col("tenant_id") == F.col("_t")
+    for n in names:
+        cond = cond & F.col(n).eqNullSafe(F.col(f"{n}_o"))
+    return (tagged.join(offsets, cond, "inner")
+            .withColumn("row_order", (F.col("_off") + F.col("_rn")).cast("int"))
+            .select(*WATERFALL_COLUMNS))
 
 
 def _name_key(c: str) -> Column:
@@ -92,7 +111,7 @@ def team_waterfall(summary: DataFrame, vacant_abm_quota: int | None = None) -> D
     allrows = real.unionByName(vacant_abm).unionByName(vacant_rbm)
     keys = [_name_key("sm_name"), F.col("_k_sm"), _name_key("rbm_name"), F.col("_k_seg"),
             _name_key("_k_abm"), F.col("_k_mgr"), emp]
-    return _number(allrows, keys)
+    return _number(allrows, keys, [F.col("sm_name"), F.col("_k_sm"), F.col("rbm_name")])
 
 
 def standard_summary(roster: DataFrame, camps: DataFrame, mr_quota: int = 4,
@@ -255,7 +274,12 @@ def waterfall_cascade(roster: DataFrame, camps: DataFrame, abm_quota: int = 2) -
     summary = materialize(cascade_summary(roster, camps, abm_quota))
     first = materialize(team_waterfall(summary, vacant_abm_quota=abm_quota))
     rows = materialize(fill_gaps_cascade(first, abm_quota))
-    return _number(rows, _filled_keys(rows, "row_order"))
+    return _number(rows, _filled_keys(rows, "row_order"), _filled_blocks())
+
+
+def _filled_blocks() -> list[Column]:
+    d = F.col("designation")
+    return [F.col("sm_name"), (d == "sm").cast("int"), F.when(d == "sm", F.lit(None)).otherwise(F.col("rbm_name"))]
 
 
 def _filled_keys(rows: DataFrame, within: str) -> list[Column]:
@@ -345,4 +369,4 @@ def waterfall_area_leaf(roster: DataFrame, camps: DataFrame, quota: int = 4) ->
     filled_sm = _synthetic(sm_groups, "sm", F.col("sm_name"), F.lit(""), F.lit(""), F.col("sm_name"), "filled")
     rows = (shown.select(*base_cols).unionByName(filled_rbm.select(*base_cols))
             .unionByName(filled_sm.select(*base_cols)))
-    return _number(rows, _filled_keys(rows, "name"))
+    return _number(rows, _filled_keys(rows, "name"), _filled_blocks())

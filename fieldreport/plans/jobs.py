@@ -26,6 +26,9 @@ from fieldreport.session import materialize, output_dir
 from fieldreport.streaming import live
 
 DEFAULT_HISTORY_START = dt.date(2026, 9, 1)
+# Writers per tenant and camp day in the fact extract, and rows per output file.
+FACT_WRITERS_PER_DAY = 8
+FACT_ROWS_PER_FILE = 5_000_000
 
 
 def _metrics(j: Job) -> DataFrame:
@@ -136,8 +139,12 @@ def month_fact_extract(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     rx = activity.qualifying_rows(j.inputs.rx_entries, j.inputs.accounts, j.as_of)
     out = output_dir(spark)
     for name, df in (("user_tests", tests), ("rx_entries", rx)):
-        (df.withColumn("camp_date", F.to_date("camp_ts")).repartition("tenant_id", "camp_date")
+        # A spread key splits a large tenant-day over several writers and files.
+        spread = F.pmod(F.xxhash64(*df.columns), F.lit(FACT_WRITERS_PER_DAY))
+        (df.withColumn("camp_date", F.to_date("camp_ts"))
+         .repartition("tenant_id", "camp_date", spread)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", FACT_ROWS_PER_FILE)
          .partitionBy("tenant_id", "camp_date").parquet(f"{out}/facts/{name}"))
     return activity.fact_day_counts(tests, rx)
 

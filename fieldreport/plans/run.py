@@ -44,7 +44,7 @@ class MonthRun:
     def __init__(self, job: Job):
         self.job = job
         checkpoint_dir(job.spark)
-        self.roster = job.roster.checkpoint()
+        self.roster = job.roster
         self.metrics = facts.doctor_metrics(job.inputs, job.config, job.as_of).checkpoint()
         self.report = facts.employee_doctor_report(self.roster, self.metrics)
         self.camps = self.report.select("tenant_id", "emp_id", "total_camps")

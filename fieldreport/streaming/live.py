@@ -54,8 +54,20 @@ def _batch_writer(sink: str):
     return write
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_to_end(query_df: DataFrame, base: str, mode: str = "update", writer=None) -> None:
-    """Run a streaming query over everything available now, then stop."""
+    """Run a streaming query over everything available now, then stop.
+
+    Deduplication state grows with the distinct keys seen, so it is kept in RocksDB
+    (off-heap, spilled to local disk, snapshotted to the checkpoint) unless the session
+    names another state store.
+    """
+    spark = query_df.sparkSession
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB)
     q = (query_df.writeStream.outputMode(mode)
          .option("checkpointLocation", f"{base}/checkpoint")
          .foreachBatch(writer or _batch_writer(f"{base}/sink"))

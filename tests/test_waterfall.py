@@ -5,9 +5,13 @@ under an ABM "Gone" who is not in the roster, so M3 is an orphan. A Training row
 dropped by the roster loader and is left out here.
 """
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from fieldreport.operators import waterfall as wf
+from fieldreport.plans import jobs
 
 ROSTER = [
     ("T", "1", "Sam", "SM", "Sam", "Sam", "Sam"),
@@ -65,3 +69,28 @@ def test_placeholder_kind(team):
     kinds = {(r["name"], r["designation"]): r["row_kind"] for r in wf.waterfall_reconciled(*team).collect()}
     assert kinds[("Sam", "rbm")] == "placeholder"
     assert kinds[("Vacant (Rae)", "abm")] == "vacant"
+
+
+@pytest.mark.parametrize("name", ["waterfall_standard", "waterfall_reconciled", "waterfall_cascade",
+                                  "waterfall_area_leaf"])
+def test_row_order_is_dense_per_tenant(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
+    stats = df.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("row_order").alias("d"),
+                                        F.min("row_order").alias("lo"), F.max("row_order").alias("hi")).collect()
+    assert stats and all(r["n"] == r["d"] == r["hi"] and r["lo"] == 1 for r in stats)
+
+
+def test_every_mr_appears_once_in_the_standard_waterfall(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    mr = jobs.employee_summary(spark, root).where(F.col("designation") == "mr").select("tenant_id", "emp_id")
+    shown = jobs.waterfall_standard(spark, root).where(F.col("designation") == "mr").select("tenant_id", "emp_id")
+    assert sorted(mr.collect()) == sorted(shown.collect())
+
+
+def test_path_rollup_levels_add_up(spark, data_dir):
+    df = jobs.path_rollup(spark, os.path.join(data_dir, "sf0.01"))
+    sums = df.groupBy("tenant_id", "level").agg(F.sum("total_camps").alias("t"), F.sum("expected_camps").alias("e"))
+    per = {}
+    for r in sums.collect():
+        per.setdefault(r["tenant_id"], set()).add((r["t"], r["e"]))
+    assert per and all(len(v) == 1 for v in per.values())
