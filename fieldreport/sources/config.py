@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldreport import schemas
+
 from fieldreport.functions.text import blank_to_null, strip_edges, strip_unicode_space
 
 
@@ -18,3 +20,11 @@ def clean_tenant_config(config: DataFrame) -> DataFrame:
     path = strip_edges(strip_edges(strip_unicode_space(F.col("roster_path")), "'"), '"')
     key = blank_to_null(strip_unicode_space(F.col("rx_key")))
     return config.select("tenant_id", "tenant_name", path.alias("roster_path"), key.alias("rx_key"))
+
+
+def read_tenant_list(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Read a tenant list file (csv with a header, json lines or parquet) with the declared schema."""
+    reader = spark.read.schema(schemas.TENANT_CONFIG)
+    if fmt == "csv":
+        return reader.option("header", "true").option("multiLine", "true").csv(path)
+    return reader.format(fmt).load(path)

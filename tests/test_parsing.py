@@ -75,3 +75,29 @@ def test_duplicate_keys_match_python_json(spark):
     want = {k: v["mr_name"] for k, v in json.loads(body).items()}
     got = {r["emp_id"]: r["name"] for r in rs.roster_rows(_docs(spark, {"T": body})).collect()}
     assert got == want
+
+
+def test_tenant_list_file_round_trip(spark, scratch_dir):
+    import os
+
+    from fieldreport.sources.config import read_tenant_list
+
+    path = os.path.join(scratch_dir, "tenants.csv")
+    with open(path, "w") as fh:
+        fh.write('tenant_id,tenant_name,roster_path,rx_key\nT1,One,"  \'a.json\' ",k\nT2,Two,b.json,\n')
+    got = {r["tenant_id"]: (r["roster_path"], r["rx_key"])
+           for r in clean_tenant_config(read_tenant_list(spark, path)).collect()}
+    assert got == {"T1": ("a.json", "k"), "T2": ("b.json", None)}
+
+
+def test_catalog_lists_json_files(spark, scratch_dir):
+    import os
+
+    from fieldreport.sources.catalog import json_files
+
+    os.makedirs(os.path.join(scratch_dir, "bucket", "sub"))
+    for name in ("a.json", "sub/b.json", "c.JSON", "d.json.bak"):
+        with open(os.path.join(scratch_dir, "bucket", name), "w") as fh:
+            fh.write("{}")
+    got = sorted(os.path.basename(r["path"]) for r in json_files(spark, os.path.join(scratch_dir, "bucket")).collect())
+    assert got == ["a.json", "b.json"]
