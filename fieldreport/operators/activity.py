@@ -17,14 +17,19 @@ from fieldreport.sources.tables import Inputs
 
 
 def doctor_coverage(tests: DataFrame) -> DataFrame:
-    """Representatives, camp days, tests, organisations and name spellings per doctor."""
+    """Representatives, camp days, tests, organisations and name spellings per doctor.
+
+    Rows lie within one month. Camp days are an OR of day masks; representatives,
+    organisations and spellings of one doctor are short sets deduplicated map-side; the
+    test id is the one distinct aggregate.
+    """
     return (tests.where(F.col("doctor_id").isNotNull())
             .groupBy("tenant_id", "doctor_id")
-            .agg(F.count_distinct("emp_id").alias("reps"),
-                 F.count_distinct(F.to_date("camp_ts")).alias("camp_days"),
+            .agg(F.size(F.collect_set("emp_id")).cast("bigint").alias("reps"),
+                 F.bit_count(F.bit_or(facts.camp_day_mask(F.col("camp_ts")))).cast("bigint").alias("camp_days"),
                  F.count_distinct("test_id").alias("tests"),
-                 F.count_distinct("org_id").alias("organisations"),
-                 F.count_distinct("doctor_name").alias("name_variants")))
+                 F.size(F.collect_set("org_id")).cast("bigint").alias("organisations"),
+                 F.size(F.collect_set("doctor_name")).cast("bigint").alias("name_variants")))
 
 
 def daily_camp_series(tests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,11 +74,22 @@ def rx_value_parse(inputs: Inputs, config: DataFrame, as_of: dt.date, whole_day:
                                           "rx_value", "rx_count", "strip_count")
 
 
+def camp_day_mask(ts: Column) -> Column:
+    """One bit per day of the month: OR-ing these counts distinct camp days in one month."""
+    return F.pow(F.lit(2), F.dayofmonth(ts)).cast("bigint")
+
+
 def test_summary(tests: DataFrame) -> DataFrame:
-    """Distinct tests and distinct camp days per employee, doctor, doctor name and organisation."""
+    """Distinct tests and distinct camp days per employee, doctor, doctor name and organisation.
+
+    The rows must lie within one calendar month (a month-to-date window). Distinct days
+    are then the set bits of an OR of day masks, which combines map-side like a sum, so
+    the only distinct aggregate left is the test id and rows are not duplicated per
+    distinct column before the shuffle.
+    """
     return tests.groupBy(*TEST_GROUP).agg(
         F.count_distinct("test_id").alias("tests"),
-        F.count_distinct(F.to_date("camp_ts")).alias("camps"))
+        F.bit_count(F.bit_or(camp_day_mask(F.col("camp_ts")))).cast("bigint").alias("camps"))
 
 
 def rx_summary(parsed: DataFrame) -> DataFrame:
