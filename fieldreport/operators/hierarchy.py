@@ -67,10 +67,10 @@ def relabel_stray_managers(summary: DataFrame) -> DataFrame:
         F.struct((-F.col("rank")).alias("r"), F.col("emp_id").alias("e")), w1)
     move1 = has1 & F.col("rbm_name").isNotNull() & (anchor_rbm.isNull() | (F.col("rbm_name") != anchor_rbm))
     step1 = (summary.withColumn("_move", move1)
-             .withColumn("name", F.when(F.col("_move") & (F.col("designation") == "abm"),
-                                        vacancy_label(F.col("rbm_name"))).otherwise(F.col("name")))
-             .withColumn("abm_name", F.when(F.col("_move"), vacancy_label(F.col("rbm_name")))
-                         .otherwise(F.col("abm_name")))
+             .withColumns({
+                 "name": F.when(F.col("_move") & (F.col("designation") == "abm"),
+                                vacancy_label(F.col("rbm_name"))).otherwise(F.col("name")),
+                 "abm_name": F.when(F.col("_move"), vacancy_label(F.col("rbm_name"))).otherwise(F.col("abm_name"))})
              .drop("_move"))
     w2 = Window.partitionBy("tenant_id", "rbm_name")
     has2, anchor_sm = _anchor_value(
@@ -109,10 +109,10 @@ def summary_with_totals(relabelled: DataFrame, rollup: DataFrame) -> DataFrame:
     is_mr = F.col("designation") == "mr"
     joined = relabelled.join(totals, ["tenant_id", "designation", "name"], "left")
     return with_percent(
-        joined.withColumn("total_camps", F.when(is_mr, F.col("total_camps"))
-                          .otherwise(F.coalesce("_t", F.lit(0))).cast("bigint"))
-        .withColumn("expected_camps", F.when(is_mr, F.col("expected_camps"))
-                    .otherwise(F.coalesce("_e", F.lit(0))).cast("bigint"))
+        joined.withColumns({
+            "total_camps": F.when(is_mr, F.col("total_camps")).otherwise(F.coalesce("_t", F.lit(0))).cast("bigint"),
+            "expected_camps": F.when(is_mr, F.col("expected_camps")).otherwise(F.coalesce("_e", F.lit(0)))
+            .cast("bigint")})
         .drop("_t", "_e"))
 
 

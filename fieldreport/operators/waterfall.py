@@ -90,7 +90,7 @@ def team_waterfall(summary: DataFrame, vacant_abm_quota: int | None = None) -> D
     keep_sm = _first(["tenant_id", "sm_name"], d == "sm", [emp])
     segment = (F.when(d == "mr", F.when(F.col("real_group"), 0).otherwise(1))
                .when(d == "abm", 0).when(d == "rbm", 3).otherwise(0))
-    rows = rows.withColumn("_ka", keep_abm).withColumn("_kr", keep_rbm).withColumn("_ks", keep_sm)
+    rows = rows.withColumns({"_ka": keep_abm, "_kr": keep_rbm, "_ks": keep_sm})
     real = (rows.where((d == "mr") | (F.col("_ka") & (d == "abm")) | (F.col("_kr") & (d == "rbm"))
                        | (F.col("_ks") & (d == "sm")))
             .select("tenant_id", F.when(F.col("emp_id") == "", "placeholder").otherwise("real").alias("row_kind"),
@@ -143,8 +143,8 @@ def reroll(waterfall: DataFrame) -> DataFrame:
         F.col("total_camps").alias("_t"), F.col("expected_camps").alias("_e"))
     joined = waterfall.join(totals, ["tenant_id", "designation", "name"], "left")
     return h.with_percent(
-        joined.withColumn("total_camps", F.coalesce("_t", "total_camps").cast("bigint"))
-        .withColumn("expected_camps", F.coalesce("_e", "expected_camps").cast("bigint"))
+        joined.withColumns({"total_camps": F.coalesce("_t", "total_camps").cast("bigint"),
+                            "expected_camps": F.coalesce("_e", "expected_camps").cast("bigint")})
         .drop("_t", "_e")).select(*WATERFALL_COLUMNS)
 
 
@@ -168,18 +168,18 @@ def cascade_summary(roster: DataFrame, camps: DataFrame, abm_quota: int = 2) ->
     def level_sum(value: str, below: str, col: str) -> Column:
         return F.sum(F.when(d == below, F.col(value))).over(Window.partitionBy("tenant_id", col))
 
-    rows = (relabelled
-            .withColumn("total_camps", F.when(d == "abm", F.coalesce(level_sum("total_camps", "mr", "abm_name"), F.lit(0)))
-                        .otherwise(F.col("total_camps")).cast("bigint"))
-            .withColumn("expected_camps", F.when(d == "abm", F.lit(abm_quota)).otherwise(F.col("expected_camps"))
-                        .cast("bigint")))
+    rows = relabelled.withColumns({
+        "total_camps": F.when(d == "abm", F.coalesce(level_sum("total_camps", "mr", "abm_name"), F.lit(0)))
+        .otherwise(F.col("total_camps")).cast("bigint"),
+        "expected_camps": F.when(d == "abm", F.lit(abm_quota)).otherwise(F.col("expected_camps")).cast("bigint")})
     for level, below, col in (("rbm", "abm", "rbm_name"), ("sm", "rbm", "sm_name")):
-        rows = (rows.withColumn("_t", level_sum("total_camps", below, col))
-                .withColumn("_e", level_sum("expected_camps", below, col))
-                .withColumn("total_camps", F.when(d == level, F.coalesce("_t", F.lit(0))).otherwise(F.col("total_camps"))
-                            .cast("bigint"))
-                .withColumn("expected_camps", F.when(d == level, F.coalesce("_e", F.lit(0)))
-                            .otherwise(F.col("expected_camps")).cast("bigint"))
+        rows = (rows.withColumns({"_t": level_sum("total_camps", below, col),
+                                  "_e": level_sum("expected_camps", below, col)})
+                .withColumns({
+                    "total_camps": F.when(d == level, F.coalesce("_t", F.lit(0))).otherwise(F.col("total_camps"))
+                    .cast("bigint"),
+                    "expected_camps": F.when(d == level, F.coalesce("_e", F.lit(0))).otherwise(F.col("expected_camps"))
+                    .cast("bigint")})
                 .drop("_t", "_e"))
     return h.with_percent(rows)
 
@@ -210,10 +210,10 @@ def fill_gaps_cascade(wf: DataFrame, abm_quota: int = 2) -> DataFrame:
     rbm_present = _any(BLOCK, (d == "rbm") & (F.col("name") == F.col("rbm_name")))
     abm_present = _any(GROUP, (d == "abm") & (F.col("name") == F.col("abm_name")))
     first_order = [F.col("row_order")]
-    flagged = (wf.withColumn("_smp", sm_present).withColumn("_rbp", rbm_present).withColumn("_abp", abm_present)
-               .withColumn("_fa", _first(GROUP, d == "abm", first_order))
-               .withColumn("_fr", _first(BLOCK, d == "rbm", first_order))
-               .withColumn("_fs", _first(["tenant_id", "sm_name"], d == "sm", first_order)))
+    flagged = wf.withColumns({
+        "_smp": sm_present, "_rbp": rbm_present, "_abp": abm_present,
+        "_fa": _first(GROUP, d == "abm", first_order), "_fr": _first(BLOCK, d == "rbm", first_order),
+        "_fs": _first(["tenant_id", "sm_name"], d == "sm", first_order)})
     shown = flagged.where((d == "mr") | ((d == "abm") & F.col("_abp") & F.col("_fa"))
                           | ((d == "rbm") & F.col("_rbp") & F.col("_fr"))
                           | ((d == "sm") & F.col("_smp") & F.col("_fs")))
@@ -328,15 +328,16 @@ def waterfall_area_leaf(roster: DataFrame, camps: DataFrame, quota: int = 4) ->
     rbm_fill = F.coalesce(F.col("rbm_name"), F.lit(""))
     first_block = ["tenant_id", "sm_name", "_rbmf"]
     s = s.withColumn("_rbmf", rbm_fill)
-    s = (s.withColumn("_fr1", _first(first_block, d == "rbm", [F.col("emp_id")]))
-         .withColumn("_fs1", _first(["tenant_id", "sm_name"], d == "sm", [F.col("emp_id")])))
+    s = s.withColumns({"_fr1": _first(first_block, d == "rbm", [F.col("emp_id")]),
+                       "_fs1": _first(["tenant_id", "sm_name"], d == "sm", [F.col("emp_id")])})
     keep = ((d == "abm") & F.col("sm_name").isNotNull()) \
         | ((d == "rbm") & F.col("sm_name").isNotNull() & F.col("_fr1")) | ((d == "sm") & F.col("_fs1"))
     wf = materialize(s.where(keep).drop("_rbmf", "_fr1", "_fs1").withColumn("row_kind", F.lit("real")))
     sm_present = _any(["tenant_id", "sm_name"], d == "sm")
     rbm_present = _any(BLOCK, d == "rbm")
-    flagged = (wf.withColumn("_smp", sm_present).withColumn("_rbp", rbm_present)
-               .withColumn("_fr", _first(BLOCK, d == "rbm", [F.col("name").asc_nulls_last(), F.col("emp_id")])))
+    flagged = wf.withColumns({
+        "_smp": sm_present, "_rbp": rbm_present,
+        "_fr": _first(BLOCK, d == "rbm", [F.col("name").asc_nulls_last(), F.col("emp_id")])})
     shown = flagged.where((d == "abm") | ((d == "rbm") & F.col("_fr")) | (d == "sm"))
     base_cols = ["tenant_id", "row_kind", "emp_id", "name", "designation", "abm_name", "rbm_name", "sm_name",
                  "state", "city", "hq", "total_camps", "expected_camps", "execution_percent"]

@@ -345,8 +345,12 @@ def stage_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # Audits
 
 def rx_parse_failures(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Unreadable prescription rows of the month, also written to the quarantine output."""
     j = job(spark, root, as_of)
-    return audits.rx_parse_failures(j.inputs, j.config, j.as_of)
+    failures = audits.rx_parse_failures(j.inputs, j.config, j.as_of)
+    run.write_partitioned(failures, f"{output_dir(spark)}/quarantine/rx_parse_failures", j.as_of.replace(day=1),
+                          ["rx_id"])
+    return failures
 
 
 def unknown_employee_tests(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -383,11 +387,18 @@ def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_arrival_audit(facts.counted_tests(load_inputs(spark, root)))
 
 
-def report_refresh_scope(spark: SparkSession, root: str, last_run_ts=None) -> DataFrame:
-    """Tenant months changed since `last_run_ts` (default: the end of the latest camp day)."""
+def report_refresh_scope(spark: SparkSession, root: str, last_run_ts=None, rebuild: bool = True) -> DataFrame:
+    """Tenant months changed since `last_run_ts` (default: the end of the latest camp day).
+
+    With `rebuild`, the reports of every listed tenant month are rebuilt and replace their
+    earlier outputs; the scope is returned either way.
+    """
     j = job(spark, root)
     last = as_datetime(last_run_ts) if last_run_ts is not None else day_start(j.as_of) + dt.timedelta(days=1)
-    return audits.report_refresh_scope(j.inputs, last)
+    scope = materialize(audits.report_refresh_scope(j.inputs, last))
+    if rebuild:
+        run.refresh_months(j, scope)
+    return scope
 
 
 # Approximate and predictive views

@@ -146,3 +146,27 @@ def run_month(job: Job, preset_name: str = "standard") -> DataFrame:
     write_partitioned(manifest, f"{out}/{preset.name}/manifest", month)
     return manifest.select(*MANIFEST_COLUMNS)
 
+
+
+def month_report_date(month: dt.date, as_of: dt.date) -> dt.date:
+    """Report date that rebuilds `month`: as_of within its own month, else the month's last day."""
+    if month == as_of.replace(day=1):
+        return as_of
+    following = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return following - dt.timedelta(days=1)
+
+
+def refresh_months(job: Job, scope: DataFrame, preset_name: str = "standard") -> list[dt.date]:
+    """Rebuild and rewrite the reports of every (tenant, month) in `scope`.
+
+    The scope is one row per tenant month with late or new rows, a short list, so the
+    months are iterated on the driver; each month is one distributed run restricted to
+    its listed tenants, and dynamic partition overwrite replaces exactly their outputs.
+    """
+    months = sorted({r["month"] for r in scope.select("month").distinct().collect()})
+    for month in months:
+        tenants = scope.where(F.col("month") == F.lit(month)).select("tenant_id")
+        config = job.inputs.tenant_config.join(tenants, "tenant_id", "left_semi")
+        run_month(Job(job.spark, job.inputs.replace(tenant_config=config), month_report_date(month, job.as_of)),
+                  preset_name)
+    return months

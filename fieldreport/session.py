@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.fieldreport.output.dir"
@@ -71,4 +72,9 @@ def materialize(df):
     checkpoint instead of recomputing it.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first so that writing the checkpoint files reads the computed partitions
+    # instead of running the plan a second time.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out

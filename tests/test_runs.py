@@ -37,3 +37,19 @@ def test_each_preset_writes_its_waterfall(spark, data_dir):
         wf = spark.read.parquet(f"{out}/{name}/waterfall")
         assert wf.count() > 0
         assert wf.groupBy("tenant_id", "row_order").count().where(F.col("count") > 1).count() == 0
+
+
+def test_refresh_rebuilds_listed_months(spark, data_dir):
+    import datetime as dt
+
+    from fieldreport.plans.run import month_report_date
+
+    assert month_report_date(dt.date(2026, 11, 1), dt.date(2026, 12, 20)) == dt.date(2026, 11, 30)
+    assert month_report_date(dt.date(2026, 12, 1), dt.date(2026, 12, 20)) == dt.date(2026, 12, 20)
+    root = os.path.join(data_dir, "sf0.001")
+    scope = jobs.report_refresh_scope(spark, root)
+    months = {r["month"].isoformat() for r in scope.collect()}
+    out = output_dir(spark)
+    written = {str(r["month"]) for r in spark.read.parquet(f"{out}/standard/manifest").select("month").distinct()
+               .collect()}
+    assert months and months <= written

@@ -5,13 +5,18 @@ under an ABM "Gone" who is not in the roster, so M3 is an orphan. A Training row
 dropped by the roster loader and is left out here.
 """
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from fieldreport import schemas
+from fieldreport.operators import facts
 from fieldreport.operators import waterfall as wf
 from fieldreport.plans import jobs
+from fieldreport.plans.context import Job
+from fieldreport.sources.tables import Inputs
 
 ROSTER = [
     ("T", "1", "Sam", "SM", "Sam", "Sam", "Sam"),
@@ -94,3 +99,32 @@ def test_path_rollup_levels_add_up(spark, data_dir):
     for r in sums.collect():
         per.setdefault(r["tenant_id"], set()).add((r["t"], r["e"]))
     assert per and all(len(v) == 1 for v in per.values())
+
+
+def test_null_region_orphans_get_an_empty_vacancy_label(spark):
+    roster = spark.createDataFrame(
+        [("T", "1", "Sam", "SM", "Sam", "Sam", "Sam", "S", "C", "H", None),
+         ("T", "2", "M1", "MR", "Nobody", None, "Sam", "S", "C", "H", None)],
+        "tenant_id string, emp_id string, name string, designation string, abm_name string, rbm_name string, "
+        "sm_name string, state string, city string, hq string, region_list string")
+    camps = spark.createDataFrame([("T", "2", 3)], "tenant_id string, emp_id string, total_camps bigint")
+    rows = lines(wf.waterfall_standard(roster, camps))
+    assert rows == [("M1", "mr", 3, 4, 75), ("Vacant ()", "abm", 3, 4, 75), ("Sam", "sm", 3, 4, 75)]
+
+
+def test_idle_tenant_keeps_its_roster(spark):
+    # A made-up tenant with a two-person roster and no activity at all this month.
+    body = ('{"1": {"mr_name": "Sam", "mr_designation": "SM", "abm_name": "Sam", "rbm_name": "Sam", "sm_name": "Sam"},'
+            ' "2": {"mr_name": "M1", "mr_designation": "MR", "abm_name": "A", "rbm_name": "Sam", "sm_name": "Sam"}}')
+    ts = dt.datetime(2026, 12, 1)
+    inputs = Inputs(
+        spark.createDataFrame([("T", "n", "active", ts)], schemas.ACCOUNTS),
+        spark.createDataFrame([("T", "Tenant", "r.json", None)], schemas.TENANT_CONFIG),
+        spark.createDataFrame([("r.json", len(body), ts, "application/json", body)], schemas.BUCKET_OBJECTS),
+        spark.createDataFrame([], schemas.USER_TESTS), spark.createDataFrame([], schemas.RX_ENTRIES))
+    j = Job(spark, inputs, dt.date(2026, 12, 15))
+    report = facts.employee_doctor_report(j.roster, facts.doctor_metrics(j.inputs, j.config, j.as_of)).collect()
+    assert sorted((r["emp_id"], r["total_camps"], len(r["doctors"])) for r in report) == [("1", None, 0), ("2", None, 0)]
+    camps = spark.createDataFrame([], "tenant_id string, emp_id string, total_camps bigint")
+    rows = lines(wf.waterfall_standard(j.roster, camps))
+    assert ("M1", "mr", 0, 4, 0) in rows and ("Sam", "sm", 0, 4, 0) in rows
