@@ -141,6 +141,26 @@ def doctor_metrics(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFra
     return keyed.unionByName(plain)
 
 
+def doctor_counts(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
+    """The rows of doctor_metrics without their prescription columns, from tests alone.
+
+    Whether a doctor's organisations merge depends only on the tenant having a brand
+    key, not on prescription values, so camps and tests per employee (every hierarchy
+    report) never scan or parse the prescription table.
+    """
+    groups = configured_groups(inputs, config, as_of).select(
+        "tenant_id", "emp_id", "doctor_name", "doctor_id", F.col("camps").alias("doc_total_camps"),
+        F.col("tests").alias("total_tests"), "rx_key")
+    merged = groups.where(F.col("rx_key").isNotNull()).drop("rx_key").distinct()
+    return merged.unionByName(groups.where(F.col("rx_key").isNull()).drop("rx_key"))
+
+
+def employee_camps(counts: DataFrame) -> DataFrame:
+    """Month-to-date camps per employee: the sum over the employee's doctor rows."""
+    return (counts.where(F.col("emp_id").isNotNull()).groupBy("tenant_id", "emp_id")
+            .agg(F.sum("doc_total_camps").cast("bigint").alias("total_camps")))
+
+
 def doctor_metrics_by_org(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per employee, doctor and organisation, never merged, whole as_of day included."""
     groups = configured_groups(inputs, config, as_of, whole_day=True)
@@ -196,3 +216,9 @@ def employee_doctor_report(roster: DataFrame, metrics: DataFrame) -> DataFrame:
     return (roster.join(doctor_slots(metrics), ["tenant_id", "emp_id"], "left")
             .withColumn("doctors", F.coalesce(F.col("doctors"), empty))
             .select(*REPORT_COLUMNS))
+
+
+def report_totals(roster: DataFrame, counts: DataFrame) -> DataFrame:
+    """The base report without its doctor list: every roster employee with total camps."""
+    return (roster.join(employee_camps(counts), ["tenant_id", "emp_id"], "left")
+            .select(*[c for c in REPORT_COLUMNS if c != "doctors"]))

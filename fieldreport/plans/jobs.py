@@ -35,9 +35,13 @@ def _metrics(j: Job) -> DataFrame:
     return facts.doctor_metrics(j.inputs, j.config, j.as_of)
 
 
+def _counts(j: Job) -> DataFrame:
+    return facts.doctor_counts(j.inputs, j.config, j.as_of)
+
+
 def _camps(j: Job) -> DataFrame:
     """Month-to-date camps per employee, materialized: every hierarchy report starts here."""
-    return materialize(facts.employee_totals(_metrics(j)).select("tenant_id", "emp_id", "total_camps"))
+    return materialize(facts.employee_camps(_counts(j)))
 
 
 def _summary(j: Job, quota: int = 4) -> DataFrame:
@@ -168,12 +172,12 @@ def daily_camp_series(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def off_role_activity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     j = job(spark, root, as_of)
-    return activity.off_role_activity(j.roster, _metrics(j), "mr")
+    return activity.off_role_activity(j.roster, _counts(j), "mr")
 
 
 def off_role_activity_area_leaf(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     j = job(spark, root, as_of)
-    return activity.off_role_activity(j.roster, _metrics(j), "abm")
+    return activity.off_role_activity(j.roster, _counts(j), "abm")
 
 
 def idle_employees(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -301,8 +305,7 @@ def row_style(spark: SparkSession, root: str) -> DataFrame:
 def column_widths(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Widths for the base report and the standard waterfall, per tenant and column."""
     j = job(spark, root, as_of)
-    metrics = _metrics(j)
-    report = facts.employee_doctor_report(j.roster, metrics).drop("doctors")
+    report = facts.report_totals(j.roster, _counts(j))
     waterfall = wf.waterfall_standard(j.roster, _camps(j)).drop("row_order", "row_kind", *PRESETS["standard"].drops)
     return (labels.column_widths(report, "employee_doctor_report")
             .unionByName(labels.column_widths(waterfall, "waterfall")))
@@ -328,16 +331,16 @@ def area_leaf_report_run(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def stage_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     j = job(spark, root, as_of)
-    metrics = _metrics(j)
+    counts = _counts(j)
     tests = facts.valid_tests(j.inputs, j.as_of)
     stages = {
         "roster": j.roster,
         "valid_tests": tests,
         "valid_rx": facts.valid_rx(j.inputs, j.as_of),
         "test_groups": facts.test_summary(tests),
-        "doctor_metrics": metrics,
-        "base_report": facts.employee_doctor_report(j.roster, metrics),
-        "off_role": activity.off_role_activity(j.roster, metrics, "mr"),
+        "doctor_metrics": counts,
+        "base_report": facts.report_totals(j.roster, counts),
+        "off_role": activity.off_role_activity(j.roster, counts, "mr"),
     }
     return run.stage_counts(j, stages)
 
