@@ -9,6 +9,7 @@ value written for each key.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -161,29 +162,49 @@ def daily_on_time_counts(spark: SparkSession, root: str, accounts: DataFrame) ->
         batch = batch.persist()
         on_time = batch.where(F.col("created_ts") <= F.col("deadline"))
         (on_time.select("tenant_id", "camp_date", "test_id").distinct()
-         .write.mode("overwrite").parquet(f"{base}/on_time/batch_id={batch_id}"))
+         .write.mode("overwrite").partitionBy("camp_date").parquet(f"{base}/on_time/batch_id={batch_id}"))
         (batch.where(F.col("created_ts") > F.col("deadline"))
          .select("tenant_id", "camp_date", "test_id", "created_ts")
          .write.mode("overwrite").parquet(f"{base}/late/batch_id={batch_id}"))
         clock = batch.agg(F.max("created_ts")).first()[0]
-        if clock is not None:
-            ledger = batch.sparkSession.read.parquet(f"{base}/on_time")
-            due = F.to_timestamp_ntz(F.date_add(F.col("camp_date"), 1).cast("string")) \
-                + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
-            closed = ledger.where(due < F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz"))
-            try:
-                done = batch.sparkSession.read.parquet(f"{base}/final").select("tenant_id", "camp_date")
-                closed = closed.join(done, ["tenant_id", "camp_date"], "left_anti")
-            except Exception:
-                pass
-            (closed.groupBy("tenant_id", "camp_date").agg(F.count_distinct("test_id").alias("on_time_tests"))
-             .write.mode("overwrite").parquet(f"{base}/final/batch_id={batch_id}"))
         batch.unpersist()
+        if clock is not None:
+            finalise_days(batch.sparkSession, base, clock, batch_id)
 
     run_to_end(rows, base, mode="append", writer=write)
     return on_time_result(spark, base)
 
 
+def finalise_days(spark: SparkSession, base: str, clock, batch_id: int) -> None:
+    """Emit the on-time count of every day whose deadline the arrival clock has passed.
+
+    Closed days form a prefix of the calendar, so a batch only reads the ledger's days
+    after the last day already emitted and up to the new cutoff (partition pruning on
+    camp_date), never the whole ledger.
+    """
+    cutoff = (clock - dt.timedelta(hours=24 + ON_TIME_HOURS)).date()
+    try:
+        last = spark.read.parquet(f"{base}/final").agg(F.max("camp_date")).first()[0]
+    except Exception:
+        last = None
+    if last is not None and last >= cutoff:
+        return
+    ledger = spark.read.parquet(f"{base}/on_time")
+    due = F.to_timestamp_ntz(F.date_add(F.col("camp_date"), 1).cast("string")) \
+        + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
+    window = F.col("camp_date") <= F.lit(cutoff)
+    if last is not None:
+        window = window & (F.col("camp_date") > F.lit(last))
+    closed = ledger.where(window & (due < F.lit(clock.isoformat(sep=" ")).cast("timestamp_ntz")))
+    (closed.groupBy("tenant_id", "camp_date").agg(F.count_distinct("test_id").alias("on_time_tests"))
+     .write.mode("overwrite").parquet(f"{base}/final/batch_id={batch_id}"))
+
+
+def final_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Days emitted as final so far, with their on-time counts."""
+    return spark.read.parquet(f"{state_root(spark, 'daily_on_time_counts', root)}/final").drop("batch_id")
+
+
 def on_time_result(spark: SparkSession, base: str) -> DataFrame:
     """Counts from the two ledgers: on-time test ids, and late ids with no on-time row."""
     try:

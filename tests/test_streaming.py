@@ -52,3 +52,14 @@ def test_on_time_counts_keep_late_rows(spark, data_dir):
     assert late.count() > 0
     assert result.agg(F.sum("late_tests")).first()[0] <= late.select("test_id").distinct().count()
     assert set(schemas.USER_TESTS.fieldNames()) >= {"created_ts", "camp_ts"}
+
+
+def test_final_days_are_emitted_once_with_on_time_counts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    accounts = load_inputs(spark, root).accounts
+    result = {(r["tenant_id"], r["camp_date"]): r["on_time_tests"]
+              for r in live.daily_on_time_counts(spark, root, accounts).collect()}
+    final = live.final_counts(spark, root).collect()
+    keys = [(r["tenant_id"], r["camp_date"]) for r in final]
+    assert final and len(keys) == len(set(keys))
+    assert all(result[(r["tenant_id"], r["camp_date"])] == r["on_time_tests"] for r in final)
