@@ -222,3 +222,31 @@ def report_totals(roster: DataFrame, counts: DataFrame) -> DataFrame:
     """The base report without its doctor list: every roster employee with total camps."""
     return (roster.join(employee_camps(counts), ["tenant_id", "emp_id"], "left")
             .select(*[c for c in REPORT_COLUMNS if c != "doctors"]))
+
+
+# Spreadsheet headers of the wide base report: the employee key, the total, and per
+# doctor slot i the six measures, in this order.
+WIDE_KEY = "empId"
+WIDE_TOTAL = "Total Camps"
+SLOT_FIELDS = [("doctor_name", "Doctor"), ("doctor_id", "Doctor ID"), ("doc_total_camps", "Doc Total Camps"),
+               ("total_tests", "Total Tests"), ("total_rx", "Total Rx"), ("total_strips", "Total Strips")]
+
+
+def slot_count(report: DataFrame) -> int:
+    """The longest doctor list of the report: one small aggregate, the only value the driver needs."""
+    value = report.agg(F.max(F.size("doctors"))).first()[0]
+    return int(value or 0)
+
+
+def wide_report(report: DataFrame, slots: int) -> DataFrame:
+    """The base report with one column group per doctor slot, in slot order, for spreadsheets.
+
+    Slot i holds the i-th entry of the ordered doctor list; employees with fewer
+    doctors have nulls there. The schema is fixed by `slots`, so no pivot job runs.
+    """
+    roster_cols = [c for c in REPORT_COLUMNS if c not in ("emp_id", "total_camps", "doctors")]
+    cols = [F.col("emp_id").alias(WIDE_KEY), *roster_cols, F.col("total_camps").alias(WIDE_TOTAL)]
+    for i in range(1, slots + 1):
+        slot = F.try_element_at(F.col("doctors"), F.lit(i))
+        cols += [slot[field].alias(f"{label} {i}") for field, label in SLOT_FIELDS]
+    return report.select(*cols)

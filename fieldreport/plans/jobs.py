@@ -136,6 +136,13 @@ def employee_doctor_report(spark: SparkSession, root: str, as_of=None) -> DataFr
     return facts.employee_doctor_report(j.roster, _metrics(j))
 
 
+def employee_doctor_wide(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The base report in the spreadsheet layout, one column group per doctor slot."""
+    j = job(spark, root, as_of)
+    report = materialize(facts.employee_doctor_report(j.roster, _metrics(j)))
+    return facts.wide_report(report, facts.slot_count(report))
+
+
 def month_fact_extract(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write the month's test and prescription rows by tenant and camp day; return the counts."""
     j = job(spark, root, as_of)

@@ -1,11 +1,14 @@
 """Doctor metrics on a small made-up month: organisation merging, shared organisations, rounding."""
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldreport import schemas
 from fieldreport.operators import facts
+from fieldreport.plans import jobs
 from fieldreport.sources.config import clean_tenant_config
 from fieldreport.sources.tables import Inputs
 
@@ -62,3 +65,21 @@ def test_whole_day_variant_counts_the_as_of_day(spark):
 @pytest.mark.parametrize("whole_day,count", [(False, 5), (True, 6)])
 def test_window_end(spark, whole_day, count):
     assert facts.valid_tests(make_inputs(spark, "b"), AS_OF, whole_day).count() == count
+
+
+def test_wide_report_round_trips_to_the_doctor_lists(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    nested = {(r["tenant_id"], r["emp_id"]): (r["total_camps"], [tuple(d) for d in r["doctors"]])
+              for r in jobs.employee_doctor_report(spark, root).collect()}
+    wide = jobs.employee_doctor_wide(spark, root)
+    slots = max(len(v[1]) for v in nested.values())
+    assert f"Total Strips {slots}" in wide.columns and f"Doctor {slots + 1}" not in wide.columns
+    for r in wide.collect():
+        doctors = []
+        for i in range(1, slots + 1):
+            entry = tuple(r[f"{label} {i}"] for label in ("Doctor", "Doctor ID", "Doc Total Camps", "Total Tests",
+                                                          "Total Rx", "Total Strips"))
+            if r[f"Doctor ID {i}"] is not None or any(v is not None for v in entry):
+                doctors.append(entry)
+        assert nested[(r["tenant_id"], r["empId"])] == (r["Total Camps"], doctors)
+    assert wide.where(F.col("Total Camps").isNull()).count() == sum(1 for v in nested.values() if not v[1])
