@@ -22,7 +22,8 @@ from fieldreport.operators import activity, audits, facts, labels, waterfall as
 from fieldreport.operators import hierarchy as h
 from fieldreport.plans.context import Job
 from fieldreport.presets import PRESETS, Preset
-from fieldreport.session import checkpoint_dir, output_dir
+from fieldreport.functions.measures import row_bold, row_fill
+from fieldreport.session import checkpoint_dir, materialize, output_dir
 
 MANIFEST_COLUMNS = ["tenant_id", "tenant_name", "employees", "active_employees", "total_camps",
                     "total_tests", "has_rx"]
@@ -45,7 +46,7 @@ class MonthRun:
         self.job = job
         checkpoint_dir(job.spark)
         self.roster = job.roster
-        self.metrics = facts.doctor_metrics(job.inputs, job.config, job.as_of).checkpoint()
+        self.metrics = materialize(facts.doctor_metrics(job.inputs, job.config, job.as_of))
         self.report = facts.employee_doctor_report(self.roster, self.metrics)
         self.camps = self.report.select("tenant_id", "emp_id", "total_camps")
 
@@ -129,9 +130,14 @@ def run_month(job: Job, preset_name: str = "standard") -> DataFrame:
     out = output_dir(job.spark)
     month = job.as_of.replace(day=1)
     write_partitioned(run.report, f"{out}/employee_doctor_report", month, ["emp_id"])
-    waterfall = run.waterfall(preset).checkpoint()
+    waterfall = materialize(run.waterfall(preset))
     shown = waterfall.drop(*preset.drops)
-    write_partitioned(shown, f"{out}/{preset.name}/waterfall", month, ["row_order"])
+    styled = shown.withColumns({"fill": row_fill(F.col("designation")), "bold": row_bold(F.col("designation"))})
+    write_partitioned(styled, f"{out}/{preset.name}/waterfall", month, ["row_order"])
+    widths = (labels.column_widths(run.report.drop("doctors"), "employee_doctor_report", preset.name != "area_leaf")
+              .unionByName(labels.column_widths(shown.drop("row_order", "row_kind"), "waterfall",
+                                                preset.name != "area_leaf")))
+    write_partitioned(widths, f"{out}/{preset.name}/column_widths", month, ["report", "column"])
     regions = run.region_summary(preset, waterfall)
     write_partitioned(regions, f"{out}/{preset.name}/region_summary", month,
                       ["sm_name", "rbm_name", "emp_id"])

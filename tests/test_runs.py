@@ -17,7 +17,7 @@ def test_rerun_replaces_output(spark, data_dir):
     first = {r["tenant_id"]: r.asDict() for r in jobs.tenant_report_run(spark, root).collect()}
     out = output_dir(spark)
     reports = ["employee_doctor_report", "standard/waterfall", "standard/region_summary", "standard/off_role",
-               "standard/region_blocks", "stage_counts", "standard/manifest"]
+               "standard/region_blocks", "stage_counts", "standard/manifest", "standard/column_widths"]
     counts = {r: _count(spark, f"{out}/{r}") for r in reports}
     second = {r["tenant_id"]: r.asDict() for r in jobs.tenant_report_run(spark, root).collect()}
     assert first == second
@@ -53,3 +53,13 @@ def test_refresh_rebuilds_listed_months(spark, data_dir):
     written = {str(r["month"]) for r in spark.read.parquet(f"{out}/standard/manifest").select("month").distinct()
                .collect()}
     assert months and months <= written
+
+
+def test_written_waterfall_carries_line_styles(spark, data_dir):
+    jobs.tenant_report_run(spark, os.path.join(data_dir, "sf0.001"))
+    wf = spark.read.parquet(f"{output_dir(spark)}/standard/waterfall")
+    styles = {(r["designation"], r["fill"], r["bold"]) for r in wf.select("designation", "fill", "bold").distinct()
+              .collect()}
+    assert ("mr", "FFFFFF", False) in styles and ("sm", "E4DFEC", True) in styles
+    widths = spark.read.parquet(f"{output_dir(spark)}/standard/column_widths")
+    assert widths.where(F.col("width") < 10).count() == 0
