@@ -128,3 +128,22 @@ def test_idle_tenant_keeps_its_roster(spark):
     camps = spark.createDataFrame([], "tenant_id string, emp_id string, total_camps bigint")
     rows = lines(wf.waterfall_standard(j.roster, camps))
     assert ("M1", "mr", 0, 4, 0) in rows and ("Sam", "sm", 0, 4, 0) in rows
+
+
+@pytest.mark.parametrize("build", [wf.waterfall_standard, wf.waterfall_cascade, wf.waterfall_area_leaf,
+                                   wf.waterfall_reconciled])
+def test_order_and_partitions_do_not_matter(team, build):
+    roster, camps = team
+    base = sorted(tuple(r) for r in build(roster, camps).collect())
+    shuffled = roster.orderBy(F.rand(7)).repartition(5)
+    assert sorted(tuple(r) for r in build(shuffled, camps.repartition(3)).collect()) == base
+
+
+def test_tenants_do_not_affect_each_other(team):
+    roster, camps = team
+    other = roster.withColumn("tenant_id", F.lit("U")).withColumn(
+        "rbm_name", F.when(F.col("designation") == "MR", F.lit("Rae")).otherwise(F.col("rbm_name")))
+    other_camps = camps.withColumn("tenant_id", F.lit("U")).withColumn("total_camps", F.col("total_camps") * 3)
+    alone = sorted(tuple(r) for r in wf.waterfall_standard(roster, camps).collect())
+    together = wf.waterfall_standard(roster.unionByName(other), camps.unionByName(other_camps))
+    assert sorted(tuple(r) for r in together.where(F.col("tenant_id") == "T").collect()) == alone
