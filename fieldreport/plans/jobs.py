@@ -132,8 +132,11 @@ def camps_as_known_at(spark: SparkSession, root: str, as_of=None, known_at=None)
 
 
 def employee_doctor_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The base report for every configured tenant, also written as one dataset partition per tenant."""
     j = job(spark, root, as_of)
-    return facts.employee_doctor_report(j.roster, _metrics(j))
+    report = materialize(facts.employee_doctor_report(j.roster, _metrics(j)))
+    run.write_partitioned(report, f"{output_dir(spark)}/employee_doctor_report", j.as_of.replace(day=1), ["emp_id"])
+    return report
 
 
 def employee_doctor_wide(spark: SparkSession, root: str, as_of=None) -> DataFrame:
