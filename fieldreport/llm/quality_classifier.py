@@ -1,6 +1,6 @@
 """Text quality as a sparse rule ensemble over document statistics.
 
-Small trees are boosted on labelled documents, and every path from a root becomes a rule: a
+Small trees are grown on labelled documents, and every path from a root becomes a rule: a
 conjunction of limits on statistics. A logistic regression with a lasso penalty weighs the rules and
 drops most of them. What is left is compiled into one column expression.
 
@@ -11,23 +11,33 @@ a row. Labels, language, source and doc_id are no statistics.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fieldreport.llm.trees import Split, conjunction, paths
+from fieldreport.llm.words import EXACT, Words, hashed_words, mixed
 from fieldreport.session import materialize
 
 #: Labelled documents that a model is fitted on, at most; those with the lowest hashes are taken.
 SAMPLE = 20_000
-TREES, DEPTH, PENALTY = 12, 3, 0.002
+TREES, DEPTH, PENALTY = 20, 3, 0.002
 
-_COUNTS = {"upper": "[^A-Z]+", "digits": "[^0-9]+", "marks": "[^.,;:!?]+", "symbols": r"[^#*$%&|<>=_{}\[\]\\/~^]+"}
-STATISTICS = ["n_words", "mean_length", "distinct_share", "repeat_share", "upper_share", "digits_share", "marks_share", "symbols_share", "words_per_line", "closed_share"]
+#: Bytes counted as a share of all in words.
+_CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "marks": b".,;:!?", "symbols": b"#*$%&|<>=_{}[]\\/~^", "shouts": b"!"}
+STATISTICS = ["n_words", "mean_length", "distinct_share", "repeat_share", "words_per_line", *[f"{name}_share" for name in _CLASSES]]
+
+
+_MEMBERS = {name: np.isin(np.arange(256), np.frombuffer(members, np.uint8)) for name, members in _CLASSES.items()}
+
+_FEATURES = [f"_statistics[{k}]" for k in range(len(STATISTICS))]
 
 
 class Rules(NamedTuple):
@@ -36,53 +46,68 @@ class Rules(NamedTuple):
     base: float
     rules: list[tuple[tuple[Split, ...], float]]
 
-    def score(self, statistics: list[Column]) -> Column:
-        total = F.lit(self.base)
-        for splits, weight in self.rules:
-            total = total + F.when(conjunction(splits, statistics), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self) -> Column:
+        """The probability of a label of 1, from the column _statistics."""
+        weights = [f"CASE WHEN {conjunction(splits, _FEATURES)} THEN {weight!r}D ELSE 0D END" for splits, weight in self.rules]
+        return F.expr(f"1 / (1 + exp(-({' + '.join([repr(self.base) + 'D', *weights])})))")
+
+
+def _statistics(words: Words) -> np.ndarray:
+    """STATISTICS of each text, one row per text."""
+    def within(flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[words.edges])
 
+    n = np.diff(words.bounds)
+    row = np.repeat(np.arange(len(words)), n)
+    kinds = np.unique(mixed(words.hashes + row.astype(np.uint64) * EXACT[0]), return_index=True)[1]
+    repeats = (words.hashes[1:] == words.hashes[:-1]) & (row[1:] == row[:-1])
+    letters = np.bincount(row, words.ends - words.starts, len(words))
+    some = np.maximum(n, 1)
+    return np.column_stack([
+        n, letters / some, np.bincount(row[kinds], minlength=len(words)) / np.sqrt(some), np.bincount(row[1:][repeats], minlength=len(words)) / some,
+        some / (1 + within(words.data == 10)), *[within(_MEMBERS[name][words.data]) / np.maximum(letters, 1) for name in _CLASSES]])
 
-def with_statistics(docs: DataFrame, *keys: str) -> DataFrame:
-    """keys and the STATISTICS of every text."""
-    docs = docs.select(*keys, F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]+", -1), ""))
-    docs = docs.withColumn("word_chars", F.length(F.array_join("words", ""))).withColumn("n_words", F.size("words").cast("double"))
-    for name, pattern in _COUNTS.items():
-        docs = docs.withColumn(name, F.length(F.regexp_replace("text", pattern, "")))
-    words, chars = F.greatest("n_words", F.lit(1.0)), F.greatest("word_chars", F.lit(1))
-    repeats = F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1)))
-    return docs.select(
-        *keys, "n_words", (F.col("word_chars") / words).alias("mean_length"), (F.size(F.array_distinct("words")) / F.sqrt(words)).alias("distinct_share"),
-        (repeats / words).alias("repeat_share"), *[(F.col(name) / chars).alias(f"{name}_share") for name in _COUNTS],
-        (words / F.size(F.split("text", "\n", -1))).alias("words_per_line"), (F.length(F.regexp_replace("text", r"[^.?]+|[.?](?!\s|\z)", "")) / words).alias("closed_share"))
+
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """docs: a column named text and others. Adds _statistics, the STATISTICS of the text as an array."""
+    at = docs.columns.index("text")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.concatenate([np.zeros((0, len(STATISTICS))), *map(_statistics, hashed_words(batch.column(at)))])
+            column = pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * len(STATISTICS), pa.array(found.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "_statistics"])
+
+    return docs.mapInArrow(measure, StructType([*docs.schema.fields, StructField("_statistics", ArrayType(DoubleType()))]))
 
 
 def fitted(labelled: DataFrame) -> Rules:
-    """Rules for a label of 1. labelled: STATISTICS and label (0 or 1)."""
+    """Rules for a label of 1. labelled: _statistics and label (0 or 1)."""
     share = labelled.agg(F.avg("label")).first()[0]
     if share is None or share in (0.0, 1.0):
         return Rules(30.0 if share is None else 60.0 * share - 30.0, [])
-    data = materialize(VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(labelled).select("features", F.col("label").cast("double").alias("label"), *STATISTICS))
-    boosted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1).fit(data)
-    found = dict.fromkeys(path.splits[:depth] for tree in paths(boosted.toDebugString) for path in tree for depth in range(1, len(path.splits) + 1))
-    rules = list(found)
-    columns = [F.col(name) for name in STATISTICS]
-    fires = data.select("label", array_to_vector(F.array(*[conjunction(rule, columns).cast("double") for rule in rules])).alias("features"))
-    lasso = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=200).fit(materialize(fires))
+    data = materialize(labelled.select(F.col("label").cast("double").alias("label"), "_statistics", array_to_vector("_statistics").alias("features")))
+    forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(data)
+    rules = list(dict.fromkeys(path.splits[:depth] for tree in paths(forest.toDebugString) for path in tree for depth in range(1, len(path.splits) + 1)))
+    fires = data.select("label", array_to_vector(F.expr(f"array({', '.join(f'double({conjunction(rule, _FEATURES)})' for rule in rules)})")).alias("features"))
+    lasso = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=40).fit(materialize(fires))
     return Rules(lasso.intercept, [(rule, weight) for rule, weight in zip(rules, lasso.coefficients.toArray().tolist()) if weight])
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by their doc_id, whose labels are not read."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    return materialize(with_statistics(docs.select("doc_id", "text")).select("doc_id", "_statistics"))
+
+
 def _learned(table: DataFrame, labels: DataFrame, label: str) -> Rules:
     """Rules for a label from the statistics of documents that are not held out."""
     known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("label IN (0, 1)").dropDuplicates(["labelled"])
     known = table.where(~held_out()).join(known, F.col("doc_id") == F.col("labelled"))
-    return fitted(known.orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(SAMPLE).select("label", *STATISTICS))
-
-
-def held_out() -> Column:
-    """A fifth of the documents, by their doc_id, whose labels are not read."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return fitted(known.orderBy(F.xxhash64("doc_id"), "_statistics").limit(SAMPLE).select("label", "_statistics"))
 
 
 def scored(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
@@ -90,13 +115,11 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFr
 
     labels: doc_id and the label column, 0 or 1.
     """
-    table = materialize(with_statistics(docs, "doc_id"))
-    rules = _learned(table, labels, label)
-    return table.select("doc_id", held_out().alias("held_out"), rules.score([F.col(name) for name in STATISTICS]).alias("score"))
+    table = _measured(docs)
+    return table.select("doc_id", held_out().alias("held_out"), _learned(table, labels, label).score().alias("score"))
 
 
 def of_quality(docs: DataFrame, labels: DataFrame, least: float, label: str = "quality") -> DataFrame:
     """The documents that score at least so much, with all their columns."""
-    rules = _learned(materialize(with_statistics(docs, "doc_id")), labels, label)
-    table = with_statistics(docs.select(F.struct(*docs.columns).alias("whole"), "text"), "whole")
-    return table.where(rules.score([F.col(name) for name in STATISTICS]) >= least).select("whole.*")
+    rules = _learned(_measured(docs), labels, label)
+    return with_statistics(docs).where(rules.score() >= least).drop("_statistics")

@@ -1,14 +1,10 @@
-"""Decision trees as conditions on columns."""
+"""Decision trees as SQL expressions, which a session parses at once however many limits they hold."""
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _LINE = re.compile(r"^( *)(?:(If|Else) \(feature (\d+) (<=|>) (\S+)\)|Predict: (\S+)|Tree \d+ \(weight (\S+)\):)")
 
 
@@ -17,8 +13,8 @@ class Split(NamedTuple):
     above: bool
     border: float
 
-    def holds(self, features: list[Column]) -> Column:
-        return features[self.feature] > self.border if self.above else features[self.feature] <= self.border
+    def holds(self, features: list[str]) -> str:
+        return f"{features[self.feature]} {'>' if self.above else '<='} {self.border!r}D"
 
 
 class Path(NamedTuple):
@@ -46,16 +42,12 @@ def paths(description: str) -> list[list[Path]]:
     return trees
 
 
-def conjunction(splits: tuple[Split, ...], features: list[Column]) -> Column:
-    return reduce(Column.__and__, [split.holds(features) for split in splits], F.lit(True))
+def conjunction(splits: tuple[Split, ...], features: list[str]) -> str:
+    """Whether all splits hold. features: the SQL of each feature."""
+    return " AND ".join(split.holds(features) for split in splits) or "true"
 
 
-def summed(trees: list[list[Path]], features: list[Column]) -> Column:
+def summed(trees: list[list[Path]], features: list[str]) -> str:
     """The ensemble's raw prediction."""
-    total = F.lit(0.0)
-    for tree in trees:
-        value = F.lit(tree[-1].value)
-        for path in reversed(tree[:-1]):
-            value = F.when(conjunction(path.splits, features), path.value).otherwise(value)
-        total = total + value
-    return total
+    cases = [" ".join(f"WHEN {conjunction(path.splits, features)} THEN {path.value!r}D" for path in tree) for tree in trees]
+    return " + ".join(["0D", *[f"CASE {case} END" for case in cases]])

@@ -62,7 +62,7 @@ class Words:
     """Words of consecutive texts.
 
     rows: index of the first text; bounds: words of text i are bounds[i] to bounds[i + 1];
-    hashes, starts, ends: one entry per word, places as bytes into data.
+    hashes, starts, ends: one entry per word, places as bytes into data; edges: where each text begins and ends there.
     """
 
     row: int
@@ -70,6 +70,7 @@ class Words:
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    edges: np.ndarray
     data: np.ndarray
 
     def __len__(self) -> int:
@@ -109,7 +110,7 @@ def _hashed(row: int, offsets: np.ndarray, data: np.ndarray, codes: np.ndarray)
     sums = np.zeros(len(own) + 1, np.uint64)
     np.cumsum(codes[own] * up[: len(own)], out=sums[1:])
     hashes = mixed((sums[ends] - sums[starts]) * down[starts])
-    return Words(row, np.searchsorted(starts, places), hashes, starts, ends, own)
+    return Words(row, np.searchsorted(starts, places), hashes, starts, ends, places, own)
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
