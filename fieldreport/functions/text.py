@@ -60,3 +60,29 @@ def vacancy_label(parent: Column) -> Column:
 def is_vacant(name: Column) -> Column:
     """True when a name carries the vacancy label; false for null."""
     return F.coalesce(name.startswith(VACANT_PREFIX), F.lit(False))
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """A JSON text as the map type `schema`; null unless the whole text is one object.
+
+    Read as the only element of an array, so that nothing may follow the object.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
+def json_members(text: Column) -> Column:
+    """The members of a JSON object as (name, kind, value), the last of each name; null if the text is none.
+
+    value is the text of strings, numbers and truth values, and null for all else.
+    """
+    entries = F.map_entries(json_object(text, "map<string,variant>"))
+    typed = F.transform(entries, lambda e: F.struct(e["key"].alias("name"), F.schema_of_variant(e["value"]).alias("kind"), e["value"].alias("value")))
+    plain = F.transform(typed, lambda e: F.struct(e["name"].alias("name"), e["kind"].alias("kind"), F.when(
+        ~e["kind"].rlike("^(?:OBJECT|ARRAY|VOID)"), F.try_variant_get(e["value"], "$", "string")).alias("value")))
+    return F.filter(plain, lambda e, i: ~F.exists(F.slice(plain, i + 2, F.size(plain)), lambda later: later["name"] == e["name"]))
+
+
+def json_member(text: Column, name: Column) -> Column:
+    """The value of the member with exactly this name, by the rules of json_members."""
+    return F.get(F.filter(json_members(text), lambda e: e["name"] == name), F.lit(0))["value"]

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldreport.functions.measures import roll_role
-from fieldreport.functions.text import packed_left, packed_right
+from fieldreport.functions.text import json_members, packed_left, packed_right
 from fieldreport.functions.window import between_days, camp_month, day_start, month_to_date
 from fieldreport.operators import facts
 from fieldreport.operators.hierarchy import with_percent
-from fieldreport import schemas
 from fieldreport.sources.tables import Inputs
 
 
@@ -42,16 +41,14 @@ def daily_camp_series(tests: DataFrame) -> DataFrame:
 
 
 def prescription_members(rx: DataFrame) -> DataFrame:
-    """One row per member of each JSON-object prescriptions text: (…, brand_key, value)."""
-    members = F.from_json(F.col("prescriptions"), schemas.PRESCRIPTIONS)
-    return (rx.withColumn("_m", members).where(F.col("_m").isNotNull())
-            .select("*", F.explode("_m").alias("brand_key", "value")).drop("_m"))
+    """One row per member of each JSON-object prescriptions text: (…, brand_key, kind, value)."""
+    return rx.select("*", F.inline(json_members(F.col("prescriptions")))).withColumnRenamed("name", "brand_key")
 
 
 def brand_rx_totals(valid_rx: DataFrame, config: DataFrame) -> DataFrame:
     """Rows, prescriptions and strips per tenant and brand key found in the records."""
     rx = valid_rx.join(config.select("tenant_id"), "tenant_id", "left_semi")
-    return (prescription_members(rx).where(F.col("value").isNotNull())
+    return (prescription_members(rx).where(F.col("kind") == "STRING")
             .groupBy("tenant_id", "brand_key")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum(packed_left(F.col("value"))).cast("bigint").alias("total_rx"),

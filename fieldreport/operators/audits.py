@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldreport import schemas
 from fieldreport.functions.measures import MANAGER_ROLES
-from fieldreport.functions.text import strip_space
+from fieldreport.functions.text import json_members, strip_space
 from fieldreport.functions.window import camp_month, ts_literal
 from fieldreport.operators import facts
 from fieldreport.operators.activity import prescription_members
@@ -86,7 +86,7 @@ def rx_parse_failures(inputs: Inputs, config: DataFrame, as_of: dt.date) -> Data
     """Valid prescription rows of keyed tenants whose configured brand value cannot be read."""
     rx = facts.valid_rx(inputs, as_of).join(facts.keyed_tenants(config), "tenant_id", "inner")
     parsed = facts.parse_prescriptions(rx)
-    bad_json = F.from_json(F.col("prescriptions"), schemas.PRESCRIPTIONS).isNull()
+    bad_json = json_members(F.col("prescriptions")).isNull()
     bad_value = F.col("rx_value").isNotNull() & (F.col("rx_count").isNull() | F.col("strip_count").isNull())
     reason = F.when(bad_json, "bad_json").when(bad_value, "bad_value")
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -108,7 +108,8 @@ def unknown_employee_tests(tests: DataFrame, config: DataFrame, roster: DataFram
 
 def orphan_rx(parsed: DataFrame, tests: DataFrame) -> DataFrame:
     """Readable prescriptions at organisations with no valid test of the tenant this month."""
-    tested = tests.select("tenant_id", "org_id").where(F.col("org_id").isNotNull())
+    # Each organisation once: a hot one would otherwise bring all its tests to one task.
+    tested = tests.select("tenant_id", "org_id").where(F.col("org_id").isNotNull()).distinct()
     readable = parsed.where(F.col("rx_count").isNotNull() | F.col("strip_count").isNotNull())
     return (readable.join(tested, ["tenant_id", "org_id"], "left_anti")
             .groupBy("tenant_id", "org_id")
@@ -197,8 +198,7 @@ def roster_changes(config: DataFrame, bucket_objects: DataFrame, roster: DataFra
 def rx_key_variants(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
     """Members that differ from the brand key only by case or blanks, in rows missing the exact key."""
     rx = facts.valid_rx(inputs, as_of).join(facts.keyed_tenants(config), "tenant_id", "inner")
-    members = F.from_json(F.col("prescriptions"), schemas.PRESCRIPTIONS)
-    missing = rx.where(members.isNotNull() & ~F.map_contains_key(members, F.col("rx_key")))
+    missing = rx.where(~F.exists(json_members(F.col("prescriptions")), lambda m: m["name"] == F.col("rx_key")))
     return (prescription_members(missing)
             .where(F.lower(strip_space(F.col("brand_key"))) == F.lower(F.col("rx_key")))
             .groupBy("tenant_id", F.col("brand_key").alias("member_name"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldreport import schemas
-from fieldreport.functions.text import packed_left, packed_right
+from fieldreport.functions.text import json_member, packed_left, packed_right
 from fieldreport.functions.window import month_to_date
 from fieldreport.sources.tables import Inputs
 
@@ -25,7 +25,7 @@ METRIC_GROUP = ["tenant_id", "emp_id", "doctor_name", "doctor_id", "doc_total_ca
 
 def accounted(facts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Rows whose tenant_id equals an account id exactly."""
-    return facts.join(accounts.select(F.col("account_id").alias("tenant_id")), "tenant_id", "left_semi")
+    return facts.join(accounts.select(F.col("account_id").alias("tenant_id")), "tenant_id", "left_semi").select(facts.columns)
 
 
 def counted_tests(inputs: Inputs) -> DataFrame:
@@ -55,8 +55,7 @@ def parse_prescriptions(rx: DataFrame, key_col: str = "rx_key") -> DataFrame:
     The prescriptions text is parsed once into a map; a text that is not a JSON object
     gives null. The packed value "<rx>|<strips>" splits at its first pipe.
     """
-    members = F.from_json(F.col("prescriptions"), schemas.PRESCRIPTIONS)
-    value = F.try_element_at(members, F.col(key_col))
+    value = json_member(F.col("prescriptions"), F.col(key_col))
     return (rx.withColumn("rx_value", value)
             .withColumn("rx_count", packed_left(F.col("rx_value")))
             .withColumn("strip_count", packed_right(F.col("rx_value"))))

@@ -135,7 +135,9 @@ def employee_doctor_report(spark: SparkSession, root: str, as_of=None) -> DataFr
     """The base report for every configured tenant, also written as one dataset partition per tenant."""
     j = job(spark, root, as_of)
     report = materialize(facts.employee_doctor_report(j.roster, _metrics(j)))
-    run.write_partitioned(report, f"{output_dir(spark)}/employee_doctor_report", j.as_of.replace(day=1), ["emp_id"])
+    out = run.Publication(spark, j.as_of.replace(day=1))
+    out.write(report, "employee_doctor_report", ["emp_id"])
+    out.finish(j.config)
     return report
 
 
@@ -361,8 +363,9 @@ def rx_parse_failures(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Unreadable prescription rows of the month, also written to the quarantine output."""
     j = job(spark, root, as_of)
     failures = audits.rx_parse_failures(j.inputs, j.config, j.as_of)
-    run.write_partitioned(failures, f"{output_dir(spark)}/quarantine/rx_parse_failures", j.as_of.replace(day=1),
-                          ["rx_id"])
+    out = run.Publication(spark, j.as_of.replace(day=1))
+    out.write(failures, "quarantine/rx_parse_failures", ["rx_id"])
+    out.finish(j.config)
     return failures
 
 

@@ -1,10 +1,10 @@
 """The monthly run: every report of every configured tenant in one distributed job.
 
-There is no loop over tenants. Every report is one DataFrame for all tenants, written
-with dynamic partition overwrite under `<output>/<report>/month=<first day>/tenant_id=<id>`,
-so a run replaces exactly the partitions of the tenants and month it produced. Spark's
-commit protocol stages files and swaps partitions at job commit, so a run stopped
-midway leaves the earlier output in place and a rerun never doubles it.
+There is no loop over tenants. Every report is one DataFrame for all tenants, written under
+`<output>/<report>/month=<first day>/tenant_id=<id>/run=<run>`. When all reports of a run are
+written, the run is entered in `<output>/published` for each of its tenants, and `published`
+reads the latest entered run of each tenant month. So a rerun replaces a tenant's month whole, even
+where a report has no rows any more, and a run stopped midway leaves the earlier output in place.
 
 The employee-level metrics that all reports share are checkpointed once to the
 cluster's checkpoint folder: lineage is cut and lost executors do not force the fact
@@ -14,8 +14,9 @@ aggregation to run again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreport.operators import activity, audits, facts, labels, waterfall as wf
@@ -23,20 +24,37 @@ from fieldreport.operators import hierarchy as h
 from fieldreport.plans.context import Job
 from fieldreport.presets import PRESETS, Preset
 from fieldreport.functions.measures import row_bold, row_fill
-from fieldreport.session import checkpoint_dir, materialize, output_dir
+from fieldreport.session import checkpoint_dir, materialize, output_dir, run_id
 
 MANIFEST_COLUMNS = ["tenant_id", "tenant_name", "employees", "active_employees", "total_camps",
                     "total_tests", "has_rx"]
 
 
-def write_partitioned(df: DataFrame, path: str, month: dt.date, sort: list[str] | None = None) -> None:
-    """Replace the (month, tenant) partitions of `df` under `path`, one task per partition."""
-    out = df.withColumn("month", F.lit(month.isoformat()))
-    out = out.repartition("month", "tenant_id")
-    if sort:
-        out = out.sortWithinPartitions(*sort)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month", "tenant_id").parquet(path))
+class Publication:
+    """The reports that one run writes for a month, readable once `finish` has entered them."""
+
+    def __init__(self, spark: SparkSession, month: dt.date):
+        self.out, self.month, self.reports = output_dir(spark), month, []
+        self.run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{run_id()}"
+
+    def write(self, df: DataFrame, report: str, sort: list[str], by: list[str] | None = None) -> None:
+        """Write a report per tenant, and per value of the columns `by`; large tenants are split over tasks."""
+        folders = ["month", "tenant_id", "run", *(by or [])]
+        out = df.withColumns({"month": F.lit(self.month), "run": F.lit(self.run)}).hint("rebalance", "tenant_id")
+        out.sortWithinPartitions(*folders, *sort).write.mode("append").partitionBy(*folders).parquet(f"{self.out}/{report}")
+        self.reports.append(report)
+
+    def finish(self, tenants: DataFrame) -> None:
+        """Let the written reports replace the earlier ones of these tenants."""
+        entries = tenants.select("tenant_id", F.explode(F.array(*map(F.lit, self.reports))).alias("report"), F.lit(self.month).alias("month"), F.lit(self.run).alias("run"))
+        entries.coalesce(1).write.mode("append").parquet(f"{self.out}/published")
+
+
+def published(spark: SparkSession, report: str) -> DataFrame:
+    """A written report: for each tenant and month the rows of its latest finished run."""
+    out = output_dir(spark)
+    runs = spark.read.parquet(f"{out}/published").where(F.col("report") == report).groupBy("month", "tenant_id").agg(F.max("run").alias("run"))
+    return spark.read.parquet(f"{out}/{report}").join(runs, ["month", "tenant_id", "run"], "left_semi").drop("run")
 
 
 class MonthRun:
@@ -106,8 +124,9 @@ def region_summary(preset: Preset, waterfall: DataFrame, roster: DataFrame, camp
     else:
         summary = wf.standard_summary(roster, camps, preset.mr_quota, h.placeholder_managers(roster))
         rows = summary.where(F.col("designation") == "rbm")
+    order = Window.partitionBy("tenant_id").orderBy(F.asc_nulls_last("sm_name"), F.asc_nulls_last("rbm_name"), "emp_id", "name")
     return rows.select("tenant_id", "emp_id", "name", "designation", "rbm_name", "sm_name", "total_camps",
-                       "expected_camps", "execution_percent")
+                       "expected_camps", "execution_percent", F.row_number().over(order).alias("row_order"))
 
 
 def stage_counts(job: Job, stages: dict[str, DataFrame]) -> DataFrame:
@@ -123,35 +142,38 @@ def stage_counts(job: Job, stages: dict[str, DataFrame]) -> DataFrame:
             .groupBy("tenant_id", "stage").agg(F.sum("rows").cast("bigint").alias("rows")))
 
 
-def run_month(job: Job, preset_name: str = "standard") -> DataFrame:
-    """Build and write every report of `preset` for every configured tenant; return the manifest."""
-    preset = PRESETS[preset_name]
+def run_month(job: Job, *preset_names: str) -> DataFrame:
+    """Build and write every report of the presets for every configured tenant; return the manifest."""
     run = MonthRun(job)
-    out = output_dir(job.spark)
-    month = job.as_of.replace(day=1)
-    write_partitioned(run.report, f"{out}/employee_doctor_report", month, ["emp_id"])
+    out = Publication(job.spark, job.as_of.replace(day=1))
+    out.write(run.report, "employee_doctor_report", ["emp_id"])
+    manifest = materialize(run.manifest())
+    for preset in (PRESETS[name] for name in preset_names):
+        write_preset(run, preset, out)
+        out.write(manifest, f"{preset.name}/manifest", [])
+    out.write(run.stage_counts(), "stage_counts", ["stage"])
+    out.write(audits.rx_parse_failures(job.inputs, job.config, job.as_of), "quarantine/rx_parse_failures", ["rx_id"])
+    out.finish(job.config)
+    return manifest.select(*MANIFEST_COLUMNS)
+
+
+def write_preset(run: MonthRun, preset: Preset, out: Publication) -> None:
+    """Write the reports that depend on a preset, with one output per regional manager."""
     waterfall = materialize(run.waterfall(preset))
     shown = waterfall.drop(*preset.drops)
     styled = shown.withColumns({"fill": row_fill(F.col("designation")), "bold": row_bold(F.col("designation"))})
-    write_partitioned(styled, f"{out}/{preset.name}/waterfall", month, ["row_order"])
-    widths = (labels.column_widths(run.report.drop("doctors"), "employee_doctor_report", preset.name != "area_leaf")
-              .unionByName(labels.column_widths(shown.drop("row_order", "row_kind"), "waterfall",
-                                                preset.name != "area_leaf")))
-    write_partitioned(widths, f"{out}/{preset.name}/column_widths", month, ["report", "column"])
-    regions = run.region_summary(preset, waterfall)
-    write_partitioned(regions, f"{out}/{preset.name}/region_summary", month,
-                      ["sm_name", "rbm_name", "emp_id"])
-    write_partitioned(run.off_role(preset), f"{out}/{preset.name}/off_role", month, ["emp_id"])
+    out.write(styled, f"{preset.name}/waterfall", ["row_order"])
+    regions, off_role = run.region_summary(preset, waterfall), run.off_role(preset)
+    blank_zero = preset.name != "area_leaf"
+    doctors = run.report.select("tenant_id", F.inline("doctors"))
+    parts = [(run.report.drop("doctors"), "employee_doctor_report"), (doctors, "employee_doctor_report"), (shown.drop("row_order", "row_kind"), "waterfall"),
+             (regions.drop("row_order"), "region_summary"), (off_role, "off_role")]
+    widths = reduce(DataFrame.unionByName, [labels.column_widths(part, name, blank_zero) for part, name in parts])
+    out.write(widths, f"{preset.name}/column_widths", ["report", "column"])
+    out.write(regions, f"{preset.name}/region_summary", ["row_order"])
+    out.write(off_role, f"{preset.name}/off_role", ["emp_id"])
     blocks = labels.region_blocks(waterfall, preset.reserved_labels)
-    write_partitioned(blocks.drop(*[c for c in preset.drops if c in blocks.columns]),
-                      f"{out}/{preset.name}/region_blocks", month, ["label", "row_order"])
-    write_partitioned(run.stage_counts(), f"{out}/stage_counts", month, ["stage"])
-    failures = audits.rx_parse_failures(job.inputs, job.config, job.as_of)
-    write_partitioned(failures, f"{out}/quarantine/rx_parse_failures", month, ["rx_id"])
-    manifest = run.manifest()
-    write_partitioned(manifest, f"{out}/{preset.name}/manifest", month)
-    return manifest.select(*MANIFEST_COLUMNS)
-
+    out.write(blocks.drop(*[c for c in preset.drops if c in blocks.columns]), f"{preset.name}/region_blocks", ["row_order"], ["label"])
 
 
 def month_report_date(month: dt.date, as_of: dt.date) -> dt.date:
@@ -162,17 +184,16 @@ def month_report_date(month: dt.date, as_of: dt.date) -> dt.date:
     return following - dt.timedelta(days=1)
 
 
-def refresh_months(job: Job, scope: DataFrame, preset_name: str = "standard") -> list[dt.date]:
+def refresh_months(job: Job, scope: DataFrame) -> list[dt.date]:
     """Rebuild and rewrite the reports of every (tenant, month) in `scope`.
 
     The scope is one row per tenant month with late or new rows, a short list, so the
     months are iterated on the driver; each month is one distributed run restricted to
-    its listed tenants, and dynamic partition overwrite replaces exactly their outputs.
+    its listed tenants, and replaces their reports of every preset.
     """
     months = sorted({r["month"] for r in scope.select("month").distinct().collect()})
     for month in months:
         tenants = scope.where(F.col("month") == F.lit(month)).select("tenant_id")
         config = job.inputs.tenant_config.join(tenants, "tenant_id", "left_semi")
-        run_month(Job(job.spark, job.inputs.replace(tenant_config=config), month_report_date(month, job.as_of)),
-                  preset_name)
+        run_month(Job(job.spark, job.inputs.replace(tenant_config=config), month_report_date(month, job.as_of)), *PRESETS)
     return months

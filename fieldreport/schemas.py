@@ -68,9 +68,6 @@ TABLES = {
 # values (lists, numbers) arrive as their JSON text.
 ROSTER_DOCUMENT = T.MapType(S, T.MapType(S, S))
 
-# A prescriptions value: brand key -> packed "<rx>|<strips>" text.
-PRESCRIPTIONS = T.MapType(S, S)
-
 DOCTOR_SLOT = T.StructType([
     T.StructField("doctor_name", S),
     T.StructField("doctor_id", S),

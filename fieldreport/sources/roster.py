@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreport import schemas
+from fieldreport.functions.text import json_object
 
 # Roster attribute names and the column each becomes.
 ATTRIBUTES = {
@@ -39,7 +40,7 @@ def roster_documents(config: DataFrame, bucket_objects: DataFrame) -> DataFrame:
 
 def parse_document(body: Column) -> Column:
     """The document as a map of maps; null unless every top-level value is an object."""
-    doc = F.from_json(body, schemas.ROSTER_DOCUMENT)
+    doc = json_object(body, schemas.ROSTER_DOCUMENT.simpleString())
     return F.when(F.forall(F.map_values(doc), lambda v: v.isNotNull()), doc)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreport import schemas
-from fieldreport.functions.text import packed_left, packed_right
+from fieldreport.functions.text import json_member, packed_left, packed_right
 from fieldreport.functions.window import camp_month
 from fieldreport.session import checkpoint_dir
 
@@ -43,7 +43,8 @@ def read_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     streamed from its parent folder with a file-name filter.
     """
     path = f"{root.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(schemas.TABLES[table])
+    # Without a limit on age, a backfill whose files keep their old times is read too.
+    reader = spark.readStream.schema(schemas.TABLES[table]).option("maxFileAge", "36500d")
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root.rstrip("/"))
@@ -76,12 +77,14 @@ def run_to_end(query_df: DataFrame, base: str, mode: str = "update", writer=None
     q.awaitTermination()
 
 
+def written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a folder that earlier batches wrote; none if no batch has made it yet."""
+    return spark.read.schema(schema).parquet(path) if _is_dir(spark, path) else spark.createDataFrame([], schema)
+
+
 def latest_values(spark: SparkSession, sink: str, keys: list[str], schema: str) -> DataFrame:
     """The last value written for each key across all batches of `sink`."""
-    try:
-        rows = spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = written(spark, sink, f"{schema}, batch_id bigint")
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
             .drop("_r", "batch_id"))
@@ -130,7 +133,7 @@ def live_org_rx_totals(spark: SparkSession, root: str, accounts: DataFrame, conf
     s = (s.where((F.col("is_deleted") == 0) & F.col("camp_ts").isNotNull())
          .join(accounts.select(F.col("account_id").alias("tenant_id")), "tenant_id", "left_semi")
          .join(config.where(F.col("rx_key").isNotNull()).select("tenant_id", "rx_key"), "tenant_id", "inner"))
-    value = F.try_element_at(F.from_json(F.col("prescriptions"), schemas.PRESCRIPTIONS), F.col("rx_key"))
+    value = json_member(F.col("prescriptions"), F.col("rx_key"))
     totals = (s.withColumn("_v", value)
               .groupBy("tenant_id", "org_id", F.to_date("camp_ts").alias("camp_date"))
               .agg(F.count(F.lit(1)).alias("rows"),
@@ -140,7 +143,7 @@ def live_org_rx_totals(spark: SparkSession, root: str, accounts: DataFrame, conf
     return latest_values(spark, f"{base}/sink", ["tenant_id", "org_id", "camp_date"], LIVE_RX_SCHEMA)
 
 
-ON_TIME_SCHEMA = "tenant_id string, camp_date date, on_time_tests bigint, late_tests bigint"
+LEDGER_SCHEMA = "tenant_id string, camp_date date, test_id string"
 
 
 def daily_on_time_counts(spark: SparkSession, root: str, accounts: DataFrame) -> DataFrame:
@@ -183,13 +186,10 @@ def finalise_days(spark: SparkSession, base: str, clock, batch_id: int) -> None:
     camp_date), never the whole ledger.
     """
     cutoff = (clock - dt.timedelta(hours=24 + ON_TIME_HOURS)).date()
-    try:
-        last = spark.read.parquet(f"{base}/final").agg(F.max("camp_date")).first()[0]
-    except Exception:
-        last = None
+    last = written(spark, f"{base}/final", "tenant_id string, camp_date date, on_time_tests bigint").agg(F.max("camp_date")).first()[0]
     if last is not None and last >= cutoff:
         return
-    ledger = spark.read.parquet(f"{base}/on_time")
+    ledger = written(spark, f"{base}/on_time", LEDGER_SCHEMA)
     due = F.to_timestamp_ntz(F.date_add(F.col("camp_date"), 1).cast("string")) \
         + F.expr(f"INTERVAL {ON_TIME_HOURS} HOURS")
     window = F.col("camp_date") <= F.lit(cutoff)
@@ -207,14 +207,7 @@ def final_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def on_time_result(spark: SparkSession, base: str) -> DataFrame:
     """Counts from the two ledgers: on-time test ids, and late ids with no on-time row."""
-    try:
-        on_time = spark.read.parquet(f"{base}/on_time").select("tenant_id", "camp_date", "test_id").distinct()
-    except Exception:
-        on_time = spark.createDataFrame([], "tenant_id string, camp_date date, test_id string")
-    try:
-        late = spark.read.parquet(f"{base}/late").select("tenant_id", "camp_date", "test_id").distinct()
-    except Exception:
-        late = spark.createDataFrame([], "tenant_id string, camp_date date, test_id string")
+    on_time, late = [written(spark, f"{base}/{ledger}", LEDGER_SCHEMA).distinct() for ledger in ("on_time", "late")]
     late_only = late.join(on_time, ["tenant_id", "camp_date", "test_id"], "left_anti")
     return (on_time.withColumn("_on", F.lit(1)).unionByName(late_only.withColumn("_on", F.lit(0)))
             .groupBy("tenant_id", "camp_date")

@@ -101,3 +101,21 @@ def test_catalog_lists_json_files(spark, scratch_dir):
             fh.write("{}")
     got = sorted(os.path.basename(r["path"]) for r in json_files(spark, os.path.join(scratch_dir, "bucket")).collect())
     assert got == ["a.json", "b.json"]
+
+
+# Made-up prescription texts, most of them malformed.
+@pytest.mark.parametrize("text,value", [
+    ('{"b": "1|2"}', "1|2"), ("{'b': '1|2'}", None), ('{"b":"1|2"} junk', None), ('{"b":"1|2"},{"b":"3|4"}', None), ('{"b": 5}', "5"),
+    ('{"b": true}', "true"), ('{"b": null}', None), ('{"b": {"c": 1}}', None), ('{"b": ["1|2"]}', None), ('{"B": "1|2"}', None),
+    ('{"b": "1|2", "b": "3|4"}', "3|4"), ("{}", None), ("", None), (None, None), ('"b"', None), ('{"b": "1|2"', None),
+])
+def test_json_member_is_read_strictly(spark, text, value):
+    from fieldreport.functions.text import json_member
+
+    row = spark.createDataFrame([(text, "b")], "t string, k string").select(json_member(F.col("t"), F.col("k")).alias("v")).first()
+    assert row["v"] == value
+
+
+def test_roster_with_trailing_text_or_single_quotes_is_none(spark):
+    docs = _docs(spark, {"A": '{"1": {"mr_name": "X"}} x', "B": "{'1': {'mr_name': 'X'}}", "C": '{"1": {"mr_name": "Y"}}\n'})
+    assert [r["tenant_id"] for r in rs.roster_rows(docs).collect()] == ["C"]

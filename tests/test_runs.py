@@ -5,36 +5,51 @@ import os
 from pyspark.sql import functions as F
 
 from fieldreport.plans import jobs
-from fieldreport.session import output_dir
+from fieldreport.plans.run import Publication, published
 
 
-def _count(spark, path):
-    return spark.read.parquet(path).count()
+def test_a_run_replaces_a_tenants_month_whole(spark):
+    import datetime as dt
+
+    def write(month, rows, tenants, finish=True):
+        out = Publication(spark, month)
+        out.write(spark.createDataFrame(rows, "tenant_id string, label string, n int"), "made_up", ["n"], ["label"])
+        if finish:
+            out.finish(spark.createDataFrame([(t,) for t in tenants], "tenant_id string"))
+
+    def read():
+        return sorted((r.month.month, r.tenant_id, r.label, r.n) for r in published(spark, "made_up").collect())
+
+    may, june = dt.date(2026, 5, 1), dt.date(2026, 6, 1)
+    write(may, [("A", "east", 1), ("A", "west", 2), ("B", "east", 3)], "AB")
+    write(june, [("A", "east", 4)], "AB")
+    write(may, [("A", "east", 5)], "A")  # A has lost its western region
+    write(june, [("B", "east", 6)], "A")  # and all its rows of June; B is no part of this run
+    write(may, [("B", "east", 7)], "B", finish=False)  # stopped before its end
+    assert read() == [(5, "A", "east", 5), (5, "B", "east", 3)]
 
 
 def test_rerun_replaces_output(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     first = {r["tenant_id"]: r.asDict() for r in jobs.tenant_report_run(spark, root).collect()}
-    out = output_dir(spark)
     reports = ["employee_doctor_report", "standard/waterfall", "standard/region_summary", "standard/off_role",
                "standard/region_blocks", "stage_counts", "standard/manifest", "standard/column_widths"]
-    counts = {r: _count(spark, f"{out}/{r}") for r in reports}
+    counts = {r: published(spark, r).count() for r in reports}
     second = {r["tenant_id"]: r.asDict() for r in jobs.tenant_report_run(spark, root).collect()}
     assert first == second
-    assert {r: _count(spark, f"{out}/{r}") for r in reports} == counts
-    tenants = {r["tenant_id"] for r in spark.read.parquet(f"{out}/standard/waterfall").select("tenant_id").distinct()
+    assert {r: published(spark, r).count() for r in reports} == counts
+    tenants = {r["tenant_id"] for r in published(spark, "standard/waterfall").select("tenant_id").distinct()
                .collect()}
     assert tenants == set(first)
 
 
 def test_each_preset_writes_its_waterfall(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    out = output_dir(spark)
     for name, fn in [("reconciled", jobs.reconciled_report_run), ("cascade", jobs.cascade_report_run),
                      ("area_leaf", jobs.area_leaf_report_run)]:
         manifest = fn(spark, root)
         assert manifest.count() >= 1
-        wf = spark.read.parquet(f"{out}/{name}/waterfall")
+        wf = published(spark, f"{name}/waterfall")
         assert wf.count() > 0
         assert wf.groupBy("tenant_id", "row_order").count().where(F.col("count") > 1).count() == 0
 
@@ -49,17 +64,16 @@ def test_refresh_rebuilds_listed_months(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     scope = jobs.report_refresh_scope(spark, root)
     months = {r["month"].isoformat() for r in scope.collect()}
-    out = output_dir(spark)
-    written = {str(r["month"]) for r in spark.read.parquet(f"{out}/standard/manifest").select("month").distinct()
+    written = {str(r["month"]) for r in published(spark, "standard/manifest").select("month").distinct()
                .collect()}
     assert months and months <= written
 
 
 def test_written_waterfall_carries_line_styles(spark, data_dir):
     jobs.tenant_report_run(spark, os.path.join(data_dir, "sf0.001"))
-    wf = spark.read.parquet(f"{output_dir(spark)}/standard/waterfall")
+    wf = published(spark, "standard/waterfall")
     styles = {(r["designation"], r["fill"], r["bold"]) for r in wf.select("designation", "fill", "bold").distinct()
               .collect()}
     assert ("mr", "FFFFFF", False) in styles and ("sm", "E4DFEC", True) in styles
-    widths = spark.read.parquet(f"{output_dir(spark)}/standard/column_widths")
+    widths = published(spark, "standard/column_widths")
     assert widths.where(F.col("width") < 10).count() == 0
