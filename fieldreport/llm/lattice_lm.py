@@ -48,11 +48,17 @@ class Pieces(NamedTuple):
     logs: np.ndarray
     longest: int
     end: float
+    #: Whether any piece's hash begins with these 20 bits; most parts of words are no pieces.
+    begun: np.ndarray
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Places of pieces, -1 for what is none."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == hashes, at, -1)
+        out = np.full(hashes.shape, -1)
+        likely = self.begun[(hashes >> np.uint64(44)).view(np.int64)]
+        some = hashes[likely]
+        at = np.minimum(np.searchsorted(self.hashes, some), len(self.hashes) - 1)
+        out[likely] = np.where(self.hashes[at] == some, at, -1)
+        return out
 
 
 def read_pieces(path: str) -> Pieces:
@@ -67,7 +73,9 @@ def read_pieces(path: str) -> Pieces:
     hashes = np.array([mixed((EXACT[np.frombuffer(x, np.uint8)] * up[: len(x)]).sum(keepdims=True))[0] for x in found], np.uint64)
     order = np.argsort(hashes)
     values = np.array(list(found.values()))[order]
-    return Pieces(hashes[order], np.log(values / values.sum()), max(map(len, found)), np.log(1e-3))
+    begun = np.zeros(1 << 20, bool)
+    begun[(hashes >> np.uint64(44)).astype(np.int64)] = True
+    return Pieces(hashes[order], np.log(values / values.sum()), max(map(len, found)), np.log(1e-3), begun)
 
 
 def _lattices(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
