@@ -164,7 +164,7 @@ def test_likelihoods(docs, none):
     assert lattice_lm.scored(none, os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)).count() == 0
 
 
-def test_bpe_matches_the_reference_tokenizer(docs, none):
+def test_bpe_matches_the_installed_tokenizer(docs, none):
     encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=bpe.read_ranks(rank_file()), special_tokens={})
     for row in bpe.encoded(docs, rank_file()).collect():
         text = prose(4, 60) if row.doc_id is None else odd_texts()[row.doc_id] or ""
