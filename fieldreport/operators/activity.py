@@ -12,6 +12,7 @@ from fieldreport.functions.text import json_members, packed_left, packed_right
 from fieldreport.functions.window import between_days, camp_month, day_start, month_to_date
 from fieldreport.operators import facts
 from fieldreport.operators.hierarchy import with_percent
+from fieldreport.session import materialize
 from fieldreport.sources.tables import Inputs
 
 
@@ -81,7 +82,7 @@ def mr_rows(roster: DataFrame) -> DataFrame:
 
 def idle_employees(roster: DataFrame, tests: DataFrame) -> DataFrame:
     """MR-labelled roster employees without a valid test this month."""
-    return (mr_rows(roster).join(tests.select("tenant_id", "emp_id"), ["tenant_id", "emp_id"], "left_anti")
+    return (mr_rows(roster).join(tests.select("tenant_id", "emp_id").distinct(), ["tenant_id", "emp_id"], "left_anti")
             .select("tenant_id", "emp_id", "name", "designation", "abm_name", "rbm_name", "sm_name"))
 
 
@@ -133,3 +134,44 @@ def fact_day_counts(tests: DataFrame, rx: DataFrame) -> DataFrame:
             .groupBy("tenant_id", "camp_date")
             .agg(F.sum("test_rows").cast("bigint").alias("test_rows"),
                  F.sum("rx_rows").cast("bigint").alias("rx_rows")))
+
+
+def doctor_retention(counted: DataFrame) -> DataFrame:
+    """How many doctors of each tenant's monthly cohorts are tested again in the months after.
+
+    A doctor belongs to the month of its first test. The tests shrink to one row per doctor, with its
+    months, and then to one per cohort and month; only that small table is read twice.
+    """
+    month = camp_month(F.col("camp_ts"))
+    doctors = (counted.where(F.col("doctor_id").isNotNull()).groupBy("tenant_id", "doctor_id")
+               .agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("months")))
+    since = F.months_between("month", "cohort_month").cast("int")
+    returns = materialize(doctors.select("tenant_id", "cohort_month", F.explode("months").alias("month"))
+                          .groupBy("tenant_id", "cohort_month", since.alias("months_since"), "month")
+                          .agg(F.count(F.lit(1)).alias("retained")))
+    latest = F.lit(returns.agg(F.max("month")).first()[0]).cast("date")
+    later = F.sequence(F.lit(0), F.months_between(latest, "cohort_month").cast("int"))
+    cohorts = returns.where(F.col("months_since") == 0).select(
+        "tenant_id", "cohort_month", F.explode(later).alias("months_since"), F.col("retained").alias("doctors"))
+    return (cohorts.join(returns.drop("month"), ["tenant_id", "cohort_month", "months_since"], "left")
+            .select("tenant_id", "cohort_month", "months_since", "doctors", F.coalesce("retained", F.lit(0)).cast("bigint").alias("retained")))
+
+
+def misfiled_activity(tests: DataFrame, keys: DataFrame, roster: DataFrame) -> DataFrame:
+    """Tests and camps of employees before and after adding those filed under their id without its leading zeros.
+
+    `keys` holds every (tenant_id, emp_id) of the roster documents. An unknown id belongs to an
+    employee if it equals the id of exactly one, leading zeros aside.
+    """
+    bare = F.regexp_replace("emp_id", "^0+", "").alias("bare")
+    owners = (roster.groupBy("tenant_id", bare).agg(F.min("emp_id").alias("owner"), F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") == 1).drop("n"))
+    unknown = tests.select("tenant_id", "emp_id").distinct().join(keys, ["tenant_id", "emp_id"], "left_anti")
+    filed = (unknown.select("tenant_id", "emp_id", bare).join(owners, ["tenant_id", "bare"])
+             .select("tenant_id", "owner", F.explode(F.array("emp_id", "owner")).alias("emp_id")).distinct())
+    camp = F.struct("doctor_id", "doctor_name", "org_id", F.to_date("camp_ts").alias("day"))
+    own = F.col("emp_id") == F.col("owner")
+    return (tests.join(filed, ["tenant_id", "emp_id"]).groupBy("tenant_id", "owner")
+            .agg(F.count_distinct(F.when(own, F.col("test_id"))).alias("tests"), F.count_distinct(F.when(own, camp)).alias("camps"),
+                 F.count_distinct("test_id").alias("corrected_tests"), F.count_distinct(camp).alias("corrected_camps"))
+            .withColumnRenamed("owner", "emp_id"))

@@ -78,8 +78,8 @@ def camp_day_mask(ts: Column) -> Column:
     return F.pow(F.lit(2), F.dayofmonth(ts)).cast("bigint")
 
 
-def test_summary(tests: DataFrame) -> DataFrame:
-    """Distinct tests and distinct camp days per employee, doctor, doctor name and organisation.
+def test_groups(tests: DataFrame) -> DataFrame:
+    """Distinct tests, distinct camp days and rows per employee, doctor, doctor name and organisation.
 
     The rows must lie within one calendar month (a month-to-date window). Distinct days
     are then the set bits of an OR of day masks, which combines map-side like a sum, so
@@ -88,7 +88,13 @@ def test_summary(tests: DataFrame) -> DataFrame:
     """
     return tests.groupBy(*TEST_GROUP).agg(
         F.count_distinct("test_id").alias("tests"),
-        F.bit_count(F.bit_or(camp_day_mask(F.col("camp_ts")))).cast("bigint").alias("camps"))
+        F.bit_count(F.bit_or(camp_day_mask(F.col("camp_ts")))).cast("bigint").alias("camps"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def test_summary(tests: DataFrame) -> DataFrame:
+    """The groups of test_groups without their row counts."""
+    return test_groups(tests).drop("rows")
 
 
 def rx_summary(parsed: DataFrame) -> DataFrame:
@@ -110,21 +116,20 @@ def org_rx_totals(parsed: DataFrame) -> DataFrame:
                  F.sum("strip_count").cast("bigint").alias("org_strips")))
 
 
-def configured_groups(inputs: Inputs, config: DataFrame, as_of: dt.date, whole_day: bool = False) -> DataFrame:
+def configured_groups(groups: DataFrame, config: DataFrame) -> DataFrame:
     """test_summary groups of configured tenants, with each tenant's brand key."""
-    groups = test_summary(valid_tests(inputs, as_of, whole_day))
     return groups.join(config.select("tenant_id", "rx_key"), "tenant_id", "inner")
 
 
-def doctor_metrics(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
+def doctor_metrics(inputs: Inputs, config: DataFrame, as_of: dt.date, tested: DataFrame | None = None) -> DataFrame:
     """Camps, tests, prescriptions and strips per employee and doctor, month to date.
 
     For a tenant with a brand key, each test group takes the prescription totals of its
     organisation; groups of one doctor whose counts are equal then merge into one row
     (the grouping omits the organisation). Tenants without a key keep one row per group
-    with zero prescriptions.
+    with zero prescriptions. `tested` takes the month's test groups where a run has them already.
     """
-    groups = configured_groups(inputs, config, as_of)
+    groups = configured_groups(test_summary(valid_tests(inputs, as_of)) if tested is None else tested, config)
     org_rx = org_rx_totals(rx_value_parse(inputs, config, as_of))
     keyed = (groups.where(F.col("rx_key").isNotNull())
              .join(org_rx, ["tenant_id", "org_id"], "left")
@@ -140,14 +145,14 @@ def doctor_metrics(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFra
     return keyed.unionByName(plain)
 
 
-def doctor_counts(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
+def doctor_counts(tested: DataFrame, config: DataFrame) -> DataFrame:
     """The rows of doctor_metrics without their prescription columns, from tests alone.
 
     Whether a doctor's organisations merge depends only on the tenant having a brand
     key, not on prescription values, so camps and tests per employee (every hierarchy
     report) never scan or parse the prescription table.
     """
-    groups = configured_groups(inputs, config, as_of).select(
+    groups = configured_groups(tested, config).select(
         "tenant_id", "emp_id", "doctor_name", "doctor_id", F.col("camps").alias("doc_total_camps"),
         F.col("tests").alias("total_tests"), "rx_key")
     merged = groups.where(F.col("rx_key").isNotNull()).drop("rx_key").distinct()
@@ -162,7 +167,7 @@ def employee_camps(counts: DataFrame) -> DataFrame:
 
 def doctor_metrics_by_org(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per employee, doctor and organisation, never merged, whole as_of day included."""
-    groups = configured_groups(inputs, config, as_of, whole_day=True)
+    groups = configured_groups(test_summary(valid_tests(inputs, as_of, whole_day=True)), config)
     org_rx = org_rx_totals(rx_value_parse(inputs, config, as_of, whole_day=True))
     joined = groups.join(org_rx, ["tenant_id", "org_id"], "left")
     keyed = F.col("rx_key").isNotNull()
@@ -172,6 +177,33 @@ def doctor_metrics_by_org(inputs: Inputs, config: DataFrame, as_of: dt.date) ->
         F.when(keyed, F.coalesce("org_strips", F.lit(0))).otherwise(0).cast("bigint").alias("total_strips"))
 
 
+def rx_credit_split(inputs: Inputs, config: DataFrame, as_of: dt.date) -> DataFrame:
+    """Each camp day's prescriptions shared among the employees and doctors tested there.
+
+    The shares follow the distinct tests of each pair at the organisation that day, so a tenant's
+    credited and uncredited sums add up to its prescriptions. Exact repeats of a row count once.
+    Both sides shrink to one row per organisation and day, or per pair there, before they meet.
+    """
+    camp = ["tenant_id", "org_id", F.to_date("camp_ts").alias("day")]
+    place = ["tenant_id", "org_id", "day"]
+    parsed = rx_value_parse(inputs.replace(rx_entries=inputs.rx_entries.distinct()), config, as_of)
+    given = (parsed.where(F.col("rx_count").isNotNull() | F.col("strip_count").isNotNull())
+             .groupBy(*camp).agg(F.sum(F.coalesce("rx_count", F.lit(0))).alias("rx"),
+                                 F.sum(F.coalesce("strip_count", F.lit(0))).alias("strips")))
+    pairs = (valid_tests(inputs, as_of).where(F.col("org_id").isNotNull())
+             .groupBy(*camp, "emp_id", "doctor_id").agg(F.count_distinct("test_id").alias("tests")))
+    given = given.join(pairs.groupBy(*place).agg(F.sum("tests").alias("all_tests")), place, "left")
+    share = F.col("tests") / F.col("all_tests")
+    credited = (given.where(F.col("all_tests").isNotNull()).join(pairs, place)
+                .groupBy("tenant_id", F.lit(True).alias("credited"), "emp_id", "doctor_id")
+                .agg(F.sum(F.col("rx") * share).alias("total_rx"), F.sum(F.col("strips") * share).alias("total_strips")))
+    nobody = F.lit(None).cast("string")
+    lost = (given.where(F.col("all_tests").isNull())
+            .groupBy("tenant_id", F.lit(False).alias("credited"), nobody.alias("emp_id"), nobody.alias("doctor_id"))
+            .agg(F.sum("rx").cast("double").alias("total_rx"), F.sum("strips").cast("double").alias("total_strips")))
+    return credited.unionByName(lost)
+
+
 def employee_totals(metrics: DataFrame) -> DataFrame:
     """Sums of an employee's doctor rows; two doctors seen on one day are two camps."""
     return (metrics.where(F.col("emp_id").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fieldreport.functions.window import between_days, camp_month, day_start
 from fieldreport.operators import facts
 from fieldreport.operators.activity import mr_rows
+from fieldreport.session import materialize
 from fieldreport.sources.tables import Inputs
 
 
@@ -55,7 +56,8 @@ def camp_shortfall_forecast(inputs: Inputs, roster: DataFrame, as_of: dt.date, q
     progress = monthly_progress(inputs, first, day_start(as_of), as_of.day)
     people = mr_rows(roster).select("tenant_id", "emp_id")
     months = F.sequence(F.lit(first), F.lit(this_month), F.expr("INTERVAL 1 MONTH"))
-    grid = (people.select("tenant_id", "emp_id", F.explode(months).alias("month"))
+    # Employee months, read three times below.
+    grid = materialize(people.select("tenant_id", "emp_id", F.explode(months).alias("month"))
             .join(progress, ["tenant_id", "emp_id", "month"], "left")
             .select("tenant_id", "emp_id", "month",
                     F.coalesce("camps_to_date", F.lit(0)).alias("camps_to_date"),

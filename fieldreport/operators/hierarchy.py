@@ -262,3 +262,29 @@ def placeholder_managers(roster: DataFrame) -> DataFrame:
                        name.alias("rbm_name"), name.alias("sm_name"),
                        F.lit(0).cast("bigint").alias("total_camps"),
                        F.lit(0).cast("bigint").alias("expected_camps"))
+
+
+def placeholder_rollup(roster: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every missing manager as a placeholder under the parents its team names most often.
+
+    The levels at and below the post hold the missing name itself. Parents are counted over rows that
+    name the next higher manager; ties go to the smallest names, nulls last. Camps and quota are those
+    of the team's mr rows in `summary`.
+    """
+    nobody = F.lit(None).cast("string")
+    post = F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(f"{level}_name").alias("manager_name"), parent.alias("parent"), top.alias("top"))
+        for level, parent, top in (("abm", F.col("rbm_name"), F.col("sm_name")), ("rbm", F.col("sm_name"), nobody))]))
+    named = roster.select("tenant_id", post.alias("p")).select("tenant_id", "p.*").where(F.col("parent") != "")
+    key = ["tenant_id", "level", "manager_name"]
+    parents = (named.groupBy(*key, "parent", "top").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(*key).agg(F.min_by(F.struct("parent", "top"), F.struct(
+                   (-F.col("n")).alias("n"), "parent", F.col("top").isNull().alias("no_top"), "top")).alias("above")))
+    level, name = F.col("level"), F.col("manager_name")
+    total = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_camps", "expected_camps")]
+    return with_percent(
+        missing_managers(roster).join(parents, key, "left").join(name_rollup(summary), key, "left")
+        .select("tenant_id", level.alias("designation"), name.alias("name"), F.lit("").alias("emp_id"), name.alias("abm_name"),
+                F.when(level == "abm", F.col("above.parent")).otherwise(name).alias("rbm_name"),
+                F.when(level == "abm", F.col("above.top")).when(level == "rbm", F.col("above.parent")).otherwise(name).alias("sm_name"),
+                *total))

@@ -565,3 +565,51 @@ EMPLOYEE_DOCTOR_REPORT_SQL = _with(_P, _VT, _VRX, _CFG, _RXP, _TS, _DM, _ROSTER)
 SELECT r.tenant_id, r.emp_id, r.name, r.designation, r.abm_name, r.rbm_name, r.sm_name, r.state, r.city, r.hq,
   CAST(s.total_camps AS BIGINT) AS total_camps, coalesce(s.doctors, []) AS doctors
 FROM roster r LEFT JOIN slots s USING (tenant_id, emp_id)"""
+
+DOCTOR_RETENTION_SQL = _with(_COUNTED) + """, m AS (
+  SELECT DISTINCT tenant_id, doctor_id, CAST(date_trunc('month', camp_ts) AS DATE) AS month FROM ct WHERE doctor_id IS NOT NULL),
+c AS (SELECT tenant_id, doctor_id, min(month) AS cohort_month FROM m GROUP BY ALL),
+size AS (SELECT tenant_id, cohort_month, count(*) AS doctors FROM c GROUP BY ALL),
+months AS (SELECT DISTINCT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM m)
+SELECT s.tenant_id, s.cohort_month, CAST(date_diff('month', s.cohort_month, k.month) AS INTEGER) AS months_since, s.doctors,
+  (SELECT count(*) FROM m JOIN c USING (tenant_id, doctor_id)
+   WHERE m.tenant_id = s.tenant_id AND c.cohort_month = s.cohort_month AND m.month = k.month) AS retained
+FROM size s JOIN months k ON k.month >= s.cohort_month"""
+
+RX_CREDIT_SPLIT_SQL = _with(_P, _VT, _VRX.replace("SELECT r.*", "SELECT DISTINCT r.*"), _CFG, _RXP) + """, g AS (
+  SELECT row_number() OVER () AS row, tenant_id, org_id, CAST(camp_ts AS DATE) AS day, coalesce(rx_count, 0) AS rx, coalesce(strip_count, 0) AS strips
+  FROM rxp WHERE rx_count IS NOT NULL OR strip_count IS NOT NULL),
+w AS (SELECT tenant_id, org_id, CAST(camp_ts AS DATE) AS day, emp_id, doctor_id, count(DISTINCT test_id) AS n FROM vt GROUP BY ALL),
+s AS (SELECT g.*, w.emp_id, w.doctor_id, w.n IS NOT NULL AS credited, coalesce(w.n / sum(w.n) OVER (PARTITION BY g.row), 1) AS part
+      FROM g LEFT JOIN w ON w.tenant_id = g.tenant_id AND w.org_id = g.org_id AND w.day = g.day)
+SELECT tenant_id, credited, emp_id, doctor_id, sum(rx * part) AS total_rx, sum(strips * part) AS total_strips FROM s GROUP BY ALL"""
+
+MISFILED_ACTIVITY_SQL = _with(_P, _VT, _CFG, _ROSTER) + """, mis AS (
+  SELECT v.*, r.emp_id AS owner FROM vt v JOIN roster r ON r.tenant_id = v.tenant_id AND ltrim(r.emp_id, '0') = ltrim(v.emp_id, '0')
+  WHERE NOT EXISTS (SELECT 1 FROM allrows a WHERE a.tenant_id = v.tenant_id AND a.emp_id = v.emp_id)
+    AND (SELECT count(*) FROM roster q WHERE q.tenant_id = v.tenant_id AND ltrim(q.emp_id, '0') = ltrim(v.emp_id, '0')) = 1),
+both_ AS (
+  SELECT tenant_id, owner, false AS own, test_id, (doctor_id, doctor_name, org_id, CAST(camp_ts AS DATE)) AS camp FROM mis
+  UNION ALL SELECT v.tenant_id, v.emp_id, true, v.test_id, (v.doctor_id, v.doctor_name, v.org_id, CAST(v.camp_ts AS DATE))
+  FROM vt v WHERE EXISTS (SELECT 1 FROM mis m WHERE m.tenant_id = v.tenant_id AND m.owner = v.emp_id))
+SELECT tenant_id, owner AS emp_id, count(DISTINCT test_id) FILTER (own) AS tests, count(DISTINCT camp) FILTER (own) AS camps,
+  count(DISTINCT test_id) AS corrected_tests, count(DISTINCT camp) AS corrected_camps
+FROM both_ GROUP BY ALL"""
+
+PLACEHOLDER_ROLLUP_SQL = _with(*_HIER, _DMANAGERS) + f""", up AS (
+  SELECT tenant_id, 'abm' AS level, abm_name AS manager_name, rbm_name AS parent, sm_name AS top FROM roster
+  UNION ALL SELECT tenant_id, 'rbm', rbm_name, sm_name, NULL FROM roster),
+best AS (
+  SELECT tenant_id, level, manager_name, parent, top FROM up WHERE parent <> '' AND manager_name IS NOT NULL
+  GROUP BY tenant_id, level, manager_name, parent, top
+  QUALIFY row_number() OVER (PARTITION BY tenant_id, level, manager_name ORDER BY count(*) DESC, parent, top NULLS LAST) = 1),
+team AS (
+  SELECT m.tenant_id, m.level, m.manager_name, coalesce(sum(s.total_camps), 0) AS total_camps, 2 * count(s.emp_id) AS expected_camps
+  FROM missing m LEFT JOIN summary s ON s.tenant_id = m.tenant_id AND s.designation = 'mr'
+    AND m.manager_name = CASE m.level WHEN 'abm' THEN s.abm_name WHEN 'rbm' THEN s.rbm_name ELSE s.sm_name END
+  GROUP BY ALL)
+SELECT t.tenant_id, t.level AS designation, t.manager_name AS name, '' AS emp_id, t.manager_name AS abm_name,
+  CASE t.level WHEN 'abm' THEN b.parent ELSE t.manager_name END AS rbm_name,
+  CASE t.level WHEN 'abm' THEN b.top WHEN 'rbm' THEN b.parent ELSE t.manager_name END AS sm_name,
+  CAST(total_camps AS BIGINT) AS total_camps, CAST(expected_camps AS BIGINT) AS expected_camps, {_pct()} AS execution_percent
+FROM team t LEFT JOIN best b USING (tenant_id, level, manager_name)"""

@@ -20,15 +20,13 @@ from fieldreport.plans import run
 from fieldreport.plans.context import Job, job
 from fieldreport.presets import PRESETS
 from fieldreport.sources import catalog
+from fieldreport.sources import roster as rosters
 from fieldreport.sources.config import clean_tenant_config
 from fieldreport.sources.tables import load_inputs
-from fieldreport.session import materialize, output_dir
+from fieldreport.session import materialize
 from fieldreport.streaming import live
 
 DEFAULT_HISTORY_START = dt.date(2026, 9, 1)
-# Writers per tenant and camp day in the fact extract, and rows per output file.
-FACT_WRITERS_PER_DAY = 8
-FACT_ROWS_PER_FILE = 5_000_000
 
 
 def _metrics(j: Job) -> DataFrame:
@@ -36,7 +34,7 @@ def _metrics(j: Job) -> DataFrame:
 
 
 def _counts(j: Job) -> DataFrame:
-    return facts.doctor_counts(j.inputs, j.config, j.as_of)
+    return facts.doctor_counts(facts.test_summary(facts.valid_tests(j.inputs, j.as_of)), j.config)
 
 
 def _camps(j: Job) -> DataFrame:
@@ -118,6 +116,11 @@ def doctor_metrics_by_org(spark: SparkSession, root: str, as_of=None) -> DataFra
     return facts.doctor_metrics_by_org(j.inputs, j.config, j.as_of)
 
 
+def rx_credit_split(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    j = job(spark, root, as_of)
+    return facts.rx_credit_split(j.inputs, j.config, j.as_of)
+
+
 def employee_totals(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return facts.employee_totals(_metrics(job(spark, root, as_of)))
 
@@ -149,19 +152,17 @@ def employee_doctor_wide(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 
 def month_fact_extract(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Write the month's test and prescription rows by tenant and camp day; return the counts."""
+    """Write the month's test and prescription rows by tenant and camp day; return the counts.
+
+    `run.published(spark, "facts/user_tests")` reads them back; a rerun replaces the month whole.
+    """
     j = job(spark, root, as_of)
     tests = activity.qualifying_rows(j.inputs.user_tests, j.inputs.accounts, j.as_of)
     rx = activity.qualifying_rows(j.inputs.rx_entries, j.inputs.accounts, j.as_of)
-    out = output_dir(spark)
+    out = run.Publication(spark, j.as_of.replace(day=1))
     for name, df in (("user_tests", tests), ("rx_entries", rx)):
-        # A spread key splits a large tenant-day over several writers and files.
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(FACT_WRITERS_PER_DAY))
-        (df.withColumn("camp_date", F.to_date("camp_ts"))
-         .repartition("tenant_id", "camp_date", spread)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", FACT_ROWS_PER_FILE)
-         .partitionBy("tenant_id", "camp_date").parquet(f"{out}/facts/{name}"))
+        out.write(df.withColumn("camp_date", F.to_date("camp_ts")), f"facts/{name}", [], ["camp_date"])
+    out.finish(j.inputs.accounts.select(F.col("account_id").alias("tenant_id")))
     return activity.fact_day_counts(tests, rx)
 
 
@@ -197,6 +198,16 @@ def idle_employees(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return activity.idle_employees(j.roster, facts.valid_tests(j.inputs, j.as_of))
 
 
+def doctor_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.doctor_retention(facts.counted_tests(load_inputs(spark, root)))
+
+
+def misfiled_activity(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    j = job(spark, root, as_of)
+    keys = rosters.roster_rows(rosters.roster_documents(j.config, j.inputs.bucket_objects)).select("tenant_id", "emp_id")
+    return activity.misfiled_activity(facts.valid_tests(j.inputs, j.as_of), keys, j.roster)
+
+
 def region_attainment(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     j = job(spark, root, as_of)
     return activity.region_attainment(j.roster, facts.test_summary(facts.valid_tests(j.inputs, j.as_of)))
@@ -270,6 +281,11 @@ def placeholder_managers(spark: SparkSession, root: str) -> DataFrame:
     return h.placeholder_managers(job(spark, root).roster)
 
 
+def placeholder_rollup(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    j = job(spark, root, as_of)
+    return h.placeholder_rollup(j.roster, _summary(j, PRESETS["reconciled"].mr_quota))
+
+
 # Waterfalls and their side reports
 
 def waterfall_standard(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -343,13 +359,13 @@ def area_leaf_report_run(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def stage_counts(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     j = job(spark, root, as_of)
-    counts = _counts(j)
-    tests = facts.valid_tests(j.inputs, j.as_of)
+    tested = materialize(facts.test_groups(facts.valid_tests(j.inputs, j.as_of)))
+    counts = facts.doctor_counts(tested.drop("rows"), j.config)
     stages = {
         "roster": j.roster,
-        "valid_tests": tests,
+        "valid_tests": tested.select("tenant_id", "rows"),
         "valid_rx": facts.valid_rx(j.inputs, j.as_of),
-        "test_groups": facts.test_summary(tests),
+        "test_groups": tested.select("tenant_id"),
         "doctor_metrics": counts,
         "base_report": facts.report_totals(j.roster, counts),
         "off_role": activity.off_role_activity(j.roster, counts, "mr"),

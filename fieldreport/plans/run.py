@@ -14,6 +14,7 @@ aggregation to run again.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from fieldreport.operators import activity, audits, facts, labels, waterfall as
 from fieldreport.operators import hierarchy as h
 from fieldreport.plans.context import Job
 from fieldreport.presets import PRESETS, Preset
-from fieldreport.functions.measures import row_bold, row_fill
+from fieldreport.functions.measures import roll_role, row_bold, row_fill
 from fieldreport.session import checkpoint_dir, materialize, output_dir, run_id
 
 MANIFEST_COLUMNS = ["tenant_id", "tenant_name", "employees", "active_employees", "total_camps",
@@ -64,10 +65,19 @@ class MonthRun:
         self.job = job
         checkpoint_dir(job.spark)
         self.roster = job.roster
-        self.metrics = materialize(facts.doctor_metrics(job.inputs, job.config, job.as_of))
-        self.report = facts.employee_doctor_report(self.roster, self.metrics)
+        # The only scan of the tests: metrics and stage counts start from these groups.
+        self.tested = materialize(facts.test_groups(facts.valid_tests(job.inputs, job.as_of)))
+        self.metrics = materialize(facts.doctor_metrics(job.inputs, job.config, job.as_of, self.tested.drop("rows")))
+        self.report = materialize(facts.employee_doctor_report(self.roster, self.metrics))
         self.camps = self.report.select("tenant_id", "emp_id", "total_camps")
 
+    def of(self, tenants: DataFrame) -> MonthRun:
+        """The same run seen by some of its tenants only."""
+        part = copy(self)
+        for name in ("roster", "metrics", "report", "camps"):
+            setattr(part, name, getattr(self, name).join(tenants.select("tenant_id"), "tenant_id", "left_semi"))
+        return part
+
     def manifest(self) -> DataFrame:
         roster_keys = self.roster.select("tenant_id", "emp_id")
         known = self.metrics.join(roster_keys, ["tenant_id", "emp_id"], "left_semi")
@@ -101,9 +111,9 @@ class MonthRun:
         j = self.job
         stages = {
             "roster": self.roster,
-            "valid_tests": facts.valid_tests(j.inputs, j.as_of),
+            "valid_tests": self.tested.select("tenant_id", "rows"),
             "valid_rx": facts.valid_rx(j.inputs, j.as_of),
-            "test_groups": facts.test_summary(facts.valid_tests(j.inputs, j.as_of)),
+            "test_groups": self.tested.select("tenant_id"),
             "doctor_metrics": self.metrics,
             "base_report": self.report,
             "off_role": self.off_role(PRESETS["standard"]),
@@ -130,11 +140,14 @@ def region_summary(preset: Preset, waterfall: DataFrame, roster: DataFrame, camp
 
 
 def stage_counts(job: Job, stages: dict[str, DataFrame]) -> DataFrame:
-    """Rows per tenant and stage for tenants whose roster loads, zeros included."""
+    """Rows per tenant and stage for tenants whose roster loads, zeros included.
+
+    A stage with a column `rows` is already counted in part.
+    """
     loaded = audits.loaded_documents(job.config, job.inputs.bucket_objects).select("tenant_id")
     counts = None
     for name, df in stages.items():
-        c = df.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(name))
+        c = df.groupBy("tenant_id").agg((F.sum("rows") if "rows" in df.columns else F.count(F.lit(1))).alias("rows")).withColumn("stage", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     zeros = loaded.select("tenant_id", F.explode(F.array(*[F.lit(n) for n in stages])).alias("stage"),
                           F.lit(0).cast("bigint").alias("rows"))
@@ -146,17 +159,51 @@ def run_month(job: Job, *preset_names: str) -> DataFrame:
     """Build and write every report of the presets for every configured tenant; return the manifest."""
     run = MonthRun(job)
     out = Publication(job.spark, job.as_of.replace(day=1))
-    out.write(run.report, "employee_doctor_report", ["emp_id"])
     manifest = materialize(run.manifest())
     for preset in (PRESETS[name] for name in preset_names):
         write_preset(run, preset, out)
         out.write(manifest, f"{preset.name}/manifest", [])
-    out.write(run.stage_counts(), "stage_counts", ["stage"])
-    out.write(audits.rx_parse_failures(job.inputs, job.config, job.as_of), "quarantine/rx_parse_failures", ["rx_id"])
+    write_shared(run, out)
     out.finish(job.config)
     return manifest.select(*MANIFEST_COLUMNS)
 
 
+def run_assigned(job: Job, assignment: DataFrame) -> DataFrame:
+    """Give every tenant of `assignment` (tenant_id, preset) the reports of its own preset.
+
+    The tenants' earlier reports of the month go, those of other presets included; tenants outside
+    the assignment keep theirs. Returns each tenant's camps, quota and off-role rows by its preset.
+    """
+    config = job.inputs.tenant_config.join(assignment.select("tenant_id"), "tenant_id", "left_semi")
+    job = Job(job.spark, job.inputs.replace(tenant_config=config), job.as_of)
+    run, out, results = MonthRun(job), Publication(job.spark, job.as_of.replace(day=1)), []
+    manifest = materialize(run.manifest())
+    for preset in PRESETS.values():
+        tenants = assignment.where(F.col("preset") == preset.name)
+        part, mine = run.of(tenants), manifest.join(tenants.select("tenant_id"), "tenant_id", "left_semi")
+        write_preset(part, preset, out)
+        out.write(mine, f"{preset.name}/manifest", [])
+        role = roll_role(F.col("designation"))
+        quota = F.when(role == "mr", preset.mr_quota).when(role == "abm", preset.abm_quota).otherwise(0)
+        totals = part.report.groupBy("tenant_id").agg(F.sum(F.when(role == preset.leaf, F.col("total_camps"))).alias("total_camps"),
+                                                      F.sum(quota).alias("expected_camps"))
+        off_role = part.off_role(preset).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("off_role_rows"))
+        results.append(mine.select("tenant_id", F.lit(preset.name).alias("preset")).join(totals, "tenant_id", "left").join(off_role, "tenant_id", "left"))
+    write_shared(run, out)
+    out.finish(job.config)
+    whole = reduce(DataFrame.unionByName, results).select("tenant_id", "preset", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("total_camps", "expected_camps", "off_role_rows")])
+    return h.with_percent(whole).select("tenant_id", "preset", "total_camps", "expected_camps", "execution_percent", "off_role_rows")
+
+
+def write_shared(run: MonthRun, out: Publication) -> None:
+    """Write the reports that are the same for every preset."""
+    job = run.job
+    out.write(run.report, "employee_doctor_report", ["emp_id"])
+    out.write(run.stage_counts(), "stage_counts", ["stage"])
+    out.write(audits.rx_parse_failures(job.inputs, job.config, job.as_of), "quarantine/rx_parse_failures", ["rx_id"])
+
+
 def write_preset(run: MonthRun, preset: Preset, out: Publication) -> None:
     """Write the reports that depend on a preset, with one output per regional manager."""
     waterfall = materialize(run.waterfall(preset))

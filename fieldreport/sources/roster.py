@@ -7,7 +7,9 @@ loses its roster. The same key may occur twice in a document; the later entry wi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldreport import schemas
@@ -38,6 +40,26 @@ def roster_documents(config: DataFrame, bucket_objects: DataFrame) -> DataFrame:
     return config.select("tenant_id", "roster_path").join(objects, "roster_path", "inner")
 
 
+def roster_files(spark: SparkSession, config: DataFrame, folder: str) -> DataFrame:
+    """The configured roster files below `folder` as (path, body), to be used like the object bucket.
+
+    The folder is listed without reading; then only the files that the tenant list names, one a
+    tenant, are opened. A named file that does not exist is left out.
+    """
+    def local(path: str) -> str:
+        return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+
+    below = len(local(folder.rstrip("/"))) + 2
+    name = F.substring(F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), below, 1 << 30)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    wanted = config.select(F.col("roster_path").alias("name")).distinct()
+    found = [r["path"] for r in files.load(folder).select("path", name.alias("name")).join(wanted, "name", "left_semi").collect()]
+    if not found:
+        return spark.createDataFrame([], "path string, body string")
+    exact = [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in found]
+    return files.load(exact).select(name.alias("path"), F.decode("content", "UTF-8").alias("body"))
+
+
 def parse_document(body: Column) -> Column:
     """The document as a map of maps; null unless every top-level value is an object."""
     doc = json_object(body, schemas.ROSTER_DOCUMENT.simpleString())

@@ -77,3 +77,21 @@ def test_written_waterfall_carries_line_styles(spark, data_dir):
     assert ("mr", "FFFFFF", False) in styles and ("sm", "E4DFEC", True) in styles
     widths = published(spark, "standard/column_widths")
     assert widths.where(F.col("width") < 10).count() == 0
+
+
+def test_an_assigned_run_replaces_other_presets_and_leaves_other_tenants(spark, data_dir):
+    from fieldreport.plans.context import job
+    from fieldreport.plans.run import run_assigned
+
+    root = os.path.join(data_dir, "sf0.001")
+    everyone = sorted(r["tenant_id"] for r in jobs.tenant_report_run(spark, root).collect())
+    moved = everyone[0]
+    rows = run_assigned(job(spark, root), spark.createDataFrame([(moved, "cascade")], "tenant_id string, preset string")).collect()
+    assert [(r["tenant_id"], r["preset"]) for r in rows] == [(moved, "cascade")]
+    month = F.col("month") == F.lit(job(spark, root).as_of.replace(day=1))
+
+    def holders(report):
+        return {r["tenant_id"] for r in published(spark, report).where(month).select("tenant_id").distinct().collect()}
+
+    assert moved in holders("cascade/waterfall") and moved not in holders("standard/waterfall")
+    assert holders("standard/waterfall") == set(everyone[1:]) and holders("employee_doctor_report") == set(everyone)
