@@ -10,7 +10,8 @@ long enough to be a duplicate span. Factors that end where the next block begins
 the spans of a text are put together.
 
 Every phrase visits exactly one block, so the work grows with the corpus and not with
-its square, and the result is exact however the blocks are cut.
+its square, and the result is the same however the blocks are cut. Phrases are equal when their
+64-bit hashes and those of their anchors are.
 
 Defined results: words are runs of anything but the six ASCII white-space characters, compared
 unchanged. A null text has no words. Repeated rows are copies of each other. Texts shorter than
@@ -30,8 +31,8 @@ from fieldreport.llm.words import hashed_words, mixed, window_hashes
 
 #: Words in an anchor; shorter anchors let more neighbouring phrases travel together.
 ANCHOR_WORDS = 8
-#: Bytes that stand for a phrase within the block of its anchor.
-PRINT_BYTES = 5
+#: Bytes of a phrase's hash. All of them travel: many unlike phrases can share one anchor.
+PRINT_BYTES = 8
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +58,7 @@ def _phrases(docs: DataFrame, width: int) -> DataFrame:
                 at = np.flatnonzero(np.arange(len(phrases)) + width <= words.bounds[row + 1])
                 phrases, anchors, row = phrases[at], anchors[at], row[at]
                 first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
-                prints = phrases.view(np.uint8).reshape(-1, 8)[:, :PRINT_BYTES].tobytes()
+                prints = phrases.tobytes()
                 ends = np.append(first, len(phrases)).astype(np.int32) * PRINT_BYTES
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchors[first].view(np.int64)), batch.column(0).take(pa.array(row[first] + words.row)),
@@ -81,12 +82,11 @@ class _Block:
         column = batch.column(3)
         ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
         size = np.diff(ends) // PRINT_BYTES
-        prints = np.zeros((size.sum(), 8), np.uint8)
-        prints[:, :PRINT_BYTES] = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].reshape(-1, PRINT_BYTES)
+        prints = np.frombuffer(column.buffers()[2], np.uint8)[ends[0] : ends[-1]].view(np.uint64)
         anchor = np.repeat(np.asarray(batch.column(0)).view(np.uint64), size)
         key = np.repeat(np.asarray(batch.column(1)), size)
         place = np.repeat(np.asarray(batch.column(2)) - np.cumsum(size) + size, size) + np.arange(size.sum())
-        new = (anchor, prints.view(np.uint64).ravel(), key, place.astype(np.int32), np.zeros(len(key), bool))
+        new = (anchor, prints, key, place.astype(np.int32), np.zeros(len(key), bool))
         anchor, prints, key, place, told = map(np.concatenate, zip(self.memory, new))
         phrase = mixed(anchor) + prints
         order = np.argsort(phrase, kind="stable")
@@ -102,7 +102,7 @@ class _Block:
         if len(cut):
             cut[0] = True
         first = np.flatnonzero(cut)
-        last = np.append(first[1:], len(key)) - 1
+        last = np.append(first[1:], len(key))[: len(first)] - 1
         return pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(place[first]), pa.array((place[last] + self.width).astype(np.int32))], ["row_key", "start", "stop"])
 
 

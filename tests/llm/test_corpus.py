@@ -86,6 +86,12 @@ def test_repeated_passages_by_brute_force(docs, none):
     assert substring_dedup.without_repeats(none).count() == 0
 
 
+def test_phrases_with_similar_hashes_stay(spark):
+    """The last words are chosen so that 40 bits of the phrases' hashes agree."""
+    rows = [(k, f"{prose(20, 34)} {word}") for k, word in enumerate(["w176711", "w2068310"])]
+    assert [r.n_removed for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
+
+
 # The pages, hosts and personal data below are made up for the tests.
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><header>Site name</header><div class="cookie-notice">We use cookies, accept them all now please.</div>
 <div>Subscribe today</div><article class=post><h1>Title &amp; more</h1><p>First <b>bold</b>&nbsp;text<br>next.</p><aside>See also</aside><ul><li>one<li><a href=b>two</a></ul><p>End.
