@@ -9,6 +9,9 @@ nowhere else are literals. A factor of n phrases covers n + width - 1 words, so
 long enough to be a duplicate span. Factors that end where the next block begins are joined when
 the spans of a text are put together.
 
+The edges of a passage that many texts quote give its anchors a different phrase per text. The
+phrases of such crowded anchors each form a block of their own, so that no block outgrows a task.
+
 Every phrase visits exactly one block, so the work grows with the corpus and not with
 its square, and the result is the same however the blocks are cut. Phrases are equal when their
 64-bit hashes and those of their anchors are.
@@ -33,6 +36,8 @@ from fieldreport.llm.words import hashed_words, mixed, window_hashes
 ANCHOR_WORDS = 8
 #: Bytes of a phrase's hash. All of them travel: many unlike phrases can share one anchor.
 PRINT_BYTES = 8
+#: Different phrases from which an anchor is crowded, and the share of phrases that is counted to tell.
+CROWD, COUNTED = 1 << 16, 1 / 64
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,25 +50,46 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _anchored(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Text number, first word's number, hash and anchor of every phrase, a few texts at a time."""
+    for words in hashed_words(texts):
+        if len(words.hashes) < width:
+            continue
+        phrases = window_hashes(words.hashes, width)
+        anchors = _sliding_min(window_hashes(words.hashes, ANCHOR_WORDS), width - ANCHOR_WORDS + 1)
+        row = np.repeat(np.arange(len(words)), np.diff(words.bounds))[: len(phrases)]
+        at = np.flatnonzero(np.arange(len(phrases)) + width <= words.bounds[row + 1])
+        yield row[at] + words.row, at - words.bounds[row[at]], phrases[at], anchors[at]
+
+
+def _crowded(docs: DataFrame, width: int) -> np.ndarray:
+    """The anchors of about CROWD different phrases or more, in order; at most one for every CROWD phrases."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, phrases, anchors in _anchored(batch.column(0), width):
+                some = np.flatnonzero(phrases < np.uint64(COUNTED * 2**64))
+                yield pa.RecordBatch.from_arrays([pa.array(anchors[some].view(np.int64)), pa.array(phrases[some].view(np.int64))], ["anchor", "phrase"])
+
+    counted = docs.select("text").mapInArrow(count, "anchor long, phrase long").distinct().groupBy("anchor").count()
+    return np.sort(counted.where(F.col("count") >= CROWD * COUNTED).toPandas()["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
 def _phrases(docs: DataFrame, width: int) -> DataFrame:
-    """Stretches of phrases with one anchor: anchor, row_key, first (the first phrase's word number) and prints."""
+    """Stretches of phrases in one block: anchor, row_key, first (the first phrase's word number) and prints.
+
+    A phrase of a crowded anchor has its own hash as anchor.
+    """
+    crowded = docs.sparkSession.sparkContext.broadcast(_crowded(docs, width))
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in hashed_words(batch.column(1)):
-                if len(words.hashes) < width:
-                    continue
-                phrases = window_hashes(words.hashes, width)
-                anchors = _sliding_min(window_hashes(words.hashes, ANCHOR_WORDS), width - ANCHOR_WORDS + 1)
-                row = np.repeat(np.arange(len(words)), np.diff(words.bounds))[: len(phrases)]
-                at = np.flatnonzero(np.arange(len(phrases)) + width <= words.bounds[row + 1])
-                phrases, anchors, row = phrases[at], anchors[at], row[at]
+            for row, place, phrases, anchors in _anchored(batch.column(1), width):
+                anchors = np.where(np.isin(anchors, crowded.value), phrases, anchors)
                 first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(anchors, prepend=0) != 0))
-                prints = phrases.tobytes()
                 ends = np.append(first, len(phrases)).astype(np.int32) * PRINT_BYTES
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(anchors[first].view(np.int64)), batch.column(0).take(pa.array(row[first] + words.row)),
-                    pa.array((at[first] - words.bounds[row[first]]).astype(np.int32)),
-                    pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(prints)])], ["anchor", "row_key", "first", "prints"])
+                    pa.array(anchors[first].view(np.int64)), batch.column(0).take(pa.array(row[first])), pa.array(place[first].astype(np.int32)),
+                    pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(phrases.tobytes())])], ["anchor", "row_key", "first", "prints"])
 
     return docs.select("row_key", "text").mapInArrow(cut, "anchor long, row_key long, first int, prints binary")
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,13 +75,18 @@ def test_benchmark_leaks(spark, docs, none):
     assert decontamination.contaminated_documents(both, items.limit(0)).count() == 0
 
 
-def test_repeated_passages_by_brute_force(docs, none):
-    rows = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()]
+def repeated_words(texts: list[list[str]]) -> set[tuple[int, int]]:
+    """Text and place of every word in a run of 35 words that occurs elsewhere too."""
     places = {}
-    for row, (_, words) in enumerate(rows):
+    for row, words in enumerate(texts):
         for k in range(len(words) - 34):
             places.setdefault(tuple(words[k : k + 35]), []).append((row, k))
-    removed = {(row, k + j) for found in places.values() if len(found) > 1 for row, k in found for j in range(35)}
+    return {(row, k + j) for found in places.values() if len(found) > 1 for row, k in found for j in range(35)}
+
+
+def test_repeated_passages_by_brute_force(docs, none):
+    rows = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in docs.collect()]
+    removed = repeated_words([words for _, words in rows])
     expected = sorted((str(key), len(words), " ".join(w for k, w in enumerate(words) if (row, k) not in removed)) for row, (key, words) in enumerate(rows))
     assert sorted((str(r.doc_id), r.n_words, r.text) for r in substring_dedup.without_repeats(docs).collect()) == expected
     assert substring_dedup.without_repeats(none).count() == 0
@@ -92,6 +98,19 @@ def test_phrases_with_similar_hashes_stay(spark):
     assert [r.n_removed for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()] == [0, 0]
 
 
+def test_edges_of_a_common_passage_spread_over_blocks(spark):
+    passage = prose(21, 36)
+    rows = [(k, f"{prose(2 * k + 100, 34)} {passage} {prose(2 * k + 101, 34)}") for k in range(8000)]
+    texts = spark.createDataFrame(rows, "row_key long, text string")
+    size, blocks = substring_dedup.PRINT_BYTES, {}
+    for row in substring_dedup._phrases(texts, 35).collect():
+        blocks.setdefault(row.anchor, set()).update(row.prints[k : k + size] for k in range(0, len(row.prints), size))
+    assert max(map(len, blocks.values())) < 100_000
+    kept = substring_dedup.without_repeats(texts.withColumnRenamed("row_key", "doc_id"))
+    expected = Counter(row for row, _ in repeated_words([text.split() for _, text in rows]))
+    assert {r.doc_id: r.n_removed for r in kept.collect()} == expected
+
+
 # The pages, hosts and personal data below are made up for the tests.
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><header>Site name</header><div class="cookie-notice">We use cookies, accept them all now please.</div>
 <div>Subscribe today</div><article class=post><h1>Title &amp; more</h1><p>First <b>bold</b>&nbsp;text<br>next.</p><aside>See also</aside><ul><li>one<li><a href=b>two</a></ul><p>End.
