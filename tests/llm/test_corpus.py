@@ -50,6 +50,17 @@ def test_near_duplicates(docs, none):
     assert near_dedup.near_duplicate_classes(none).count() == 0
 
 
+def test_similar_texts_meet_beside_the_centre_of_their_bucket(spark, monkeypatch):
+    """Texts 1 and 2 are similar to each other, but not to text 0, the most connected one of their only bucket."""
+    base = prose(30, 200).split()
+    texts = [" ".join(base), *[" ".join(base[:180] + prose(31, 19).split() + [last]) for last in ("one", "two")], " ".join(base[:199] + ["three"])]
+    texts[1:3] = [text.replace(" ".join(base[:20]), prose(32, 20)) for text in texts[1:3]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    buckets = spark.createDataFrame([(0, 7), (1, 7), (2, 7), (0, 8), (3, 8)], "doc_id long, band long")
+    monkeypatch.setattr(near_dedup, "_banded", lambda texts, idf: docs.join(buckets, "doc_id").selectExpr("xxhash64(text) AS node", "band"))
+    assert {(r.doc_id, r.class_id) for r in near_dedup.near_duplicate_classes(docs).collect()} == {(0, 0), (3, 0), (1, 1), (2, 1)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(5, 5), (1, 0)]
     found = dict(graph.components(spark.createDataFrame(edges, "a long, b long")).collect())
