@@ -1,8 +1,9 @@
 """Allow or block pages by their URL: listed rules first, then trust and distrust over the links between hosts.
 
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they block distrusted ones.
-Personalised PageRank carries trust from a host to those it links to, and distrust against the
-links, from a host to those that link to it. A page that no rule fits is blocked when its host is
+Personalised PageRank carries trust from a host to those it links to. Distrust goes against the
+links: a host takes on the mean distrust of those it links to, damped, however many others link
+there too. A page that no rule fits is blocked when its host is
 more distrusted than trusted and at least LIMIT times as distrusted as a host on its own with
 every page blocked. A host and its subdomains count as linked both ways.
 
@@ -75,10 +76,9 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     links: source and target; seeds: host, trusted and distrusted, both from 0 to 1.
     """
-    # Both walks run as one: distrust follows the links backwards.
-    steps = links.select(F.lit("trust").alias("kind"), "source", "target").union(links.select(F.lit("distrust"), "target", "source"))
-    degree = steps.groupBy("kind", "source").agg((F.lit(DAMPING) / F.count("*")).alias("share"))
-    steps = materialize(steps.join(degree, ["kind", "source"]))
+    # Both walks run as one: distrust follows the links backwards. Either way a link counts as its share of the linking host's links.
+    links = links.join(links.groupBy("source").agg((F.lit(DAMPING) / F.count("*")).alias("share")), "source")
+    steps = materialize(links.select(F.lit("trust").alias("kind"), "source", "target", "share").union(links.select(F.lit("distrust"), "target", "source", "share")))
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trusted", F.lit("distrust"), "distrusted")).alias("kind", "score"))
     start = materialize(start.where("score > 0").select("kind", "host", (F.col("score") * (1 - DAMPING)).alias("score")))
     scores = start

@@ -145,6 +145,14 @@ def test_url_verdicts(spark):
                      4: ("", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("bad.example.net", "/es/1", "net/es/", "block"), 7: ("farm.org", "/a", None, "block"), 8: ("good.org", "/en/", None, "allow")}
 
 
+def test_distrust_does_not_thin_out_over_linking_hosts(spark):
+    link = '<a href="https://{}/">x</a>'.format
+    pages = [(0, "http://bad.net/es/1", None), *[(k, f"http://farm{k}.org/", link("bad.net")) for k in range(1, 9)],
+             (9, "http://list.org/", link("bad.net") + "".join(link(f"site{k}.org") for k in range(9)))]
+    found = url_filter.judged(spark.createDataFrame(pages, "page_id long, url string, html string"), URL_RULES).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(9))
+
+
 def test_personal_data(spark, docs, none):
     text = "ñ a.b@c.de.f-g, 1.2.3.255 1.2.3.256 x 4111 1111 1111 1111 and +1 (017) 555-7713, 4111111111111112"
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(70, text), (71, "1 2 " * 9000), (72, "a.b" * 9000 + "@")], "doc_id long, text string"))
