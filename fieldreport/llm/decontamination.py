@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found by spaced seeds despite replaced words.
 
 A seed hashes five words of a short window and ignores the others, by fixed masks. The masks are
-chosen so that any OVERLAP words in a row of which at most SUBSTITUTED differ share a seed.
+chosen so that any OVERLAP words in a row of which at most SUBSTITUTED differ share a seed, and so
+does a shorter item with the same share of replaced words.
 Seeds of documents and of benchmark items are joined; around each hit the words of both sides are
 compared place by place, and the pair counts when OVERLAP words in a row agree but for SUBSTITUTED.
 
@@ -28,7 +29,7 @@ from fieldreport.session import materialize
 
 OVERLAP, SUBSTITUTED, SHORTEST = 13, 3, 10
 #: Places of a window that a seed hashes.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 3, 4, 5))
+MASKS = ((0, 1, 2, 4, 5), (0, 1, 6, 8, 9), (0, 1, 3, 4, 5), (0, 1, 2, 3, 7))
 SPAN = 10
 #: Words kept around a seed: any overlap that holds the seed lies within.
 REACH = OVERLAP - 1

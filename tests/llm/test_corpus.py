@@ -74,6 +74,14 @@ def test_masks_find_every_tolerated_overlap():
         assert any(not {first + k for k in mask} & set(changed) for mask in decontamination.MASKS for first in range(decontamination.OVERLAP - mask[-1]))
 
 
+def test_masks_find_short_items_with_replaced_words():
+    from itertools import combinations
+
+    for length in range(decontamination.SHORTEST, decontamination.OVERLAP):
+        for changed in combinations(range(length), decontamination.SUBSTITUTED * length // decontamination.OVERLAP):
+            assert any(not {first + k for k in mask} & set(changed) for mask in decontamination.MASKS for first in range(length - mask[-1]))
+
+
 def test_benchmark_leaks(spark, docs, none):
     item = prose(9, 30).split()
     changed = [w if k % 6 else "other" for k, w in enumerate(item)]
