@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldreport.llm import bpe, decontamination, html_text, lattice_lm, near_dedup, pii, quality_classifier, quality_rules, substring_dedup, url_filter
+from fieldreport.llm import (bpe, clustering, decontamination, fill_middle, html_text, language_id, lattice_lm, near_dedup, pii, quality_classifier, quality_rules,
+                             substring_dedup, url_filter)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -81,3 +82,19 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document's number of tokens and digests of its token ids and of the text they decode to."""
     found = bpe.encoded(_table(spark, root, "documents"), rank_file())
     return found.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def text_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document."""
+    return language_id.predicted(_table(spark, root, "documents"))
+
+
+def middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    found = fill_middle.transformed(_table(spark, root, "documents"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding vector and how close the clusters are."""
+    return clustering.clustered(_table(spark, root, "embeddings"))

@@ -2,7 +2,6 @@
 
 import hashlib
 import os
-import random
 import re
 from collections import Counter
 
@@ -12,33 +11,7 @@ import tiktoken
 
 from fieldreport.llm import bpe, decontamination, graph, html_text, lattice_lm, near_dedup, pii, quality_classifier, quality_rules, substring_dedup, url_filter
 from fieldreport.llm.queries import PIECE_FILE, URL_RULES, rank_file
-
-VOCABULARY = [a + b for a in "ba ce di fo gu la me ni po ru sta vel".split() for b in "n r s t l m".split()]
-SCHEMA = "doc_id long, text string, lang string, node long, start int, word string, key long"
-
-
-def prose(seed: int, count: int) -> str:
-    return " ".join(random.Random(seed).choices(VOCABULARY, k=count))
-
-
-def odd_texts() -> list[str | None]:
-    """Null, blank, short, long, repeated and non-ASCII texts."""
-    base = prose(1, 120)
-    return [None, "", " \n\t ", "one", base, base, base.replace(base.split()[60], "swapped", 1), prose(2, 40) + "\n" + base[:400] + "\r\nend.", "ä ö 🙂 " * 60,
-            "a" * 3000, prose(3, 9000), "x\x00y #$% " * 30]
-
-
-@pytest.fixture(scope="module")
-def docs(spark):
-    """Documents with columns whose names the operators use themselves, a null id and a repeated row."""
-    rows = [(i, text, "xx" if i % 3 else None, 7, 7, "w", 7) for i, text in enumerate(odd_texts())]
-    return spark.createDataFrame([*rows, rows[4], (None, prose(4, 60), None, None, None, None, None)], SCHEMA)
-
-
-@pytest.fixture(scope="module")
-def none(spark):
-    return spark.createDataFrame([], SCHEMA)
-
+from made_up import odd_texts, prose
 
 def test_near_duplicates(docs, none):
     found = [(r.doc_id, r.class_id, r.class_size) for r in near_dedup.near_duplicate_classes(docs).collect()]
