@@ -29,11 +29,51 @@ def test_similar_texts_meet_beside_the_centre_of_their_bucket(spark, monkeypatch
     texts = [" ".join(base), *[" ".join(base[:180] + prose(31, 19).split() + [last]) for last in ("one", "two")], " ".join(base[:199] + ["three"])]
     texts[1:3] = [text.replace(" ".join(base[:20]), prose(32, 20)) for text in texts[1:3]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    buckets = spark.createDataFrame([(0, 7), (1, 7), (2, 7), (0, 8), (3, 8)], "doc_id long, band long")
-    monkeypatch.setattr(near_dedup, "_banded", lambda texts, idf: docs.join(buckets, "doc_id").selectExpr("xxhash64(text) AS node", "band"))
+    buckets = spark.createDataFrame([(0, 7, 3), (1, 7, 3), (2, 7, 3), (0, 8, 2), (3, 8, 2)], "doc_id long, band long, size long")
+    monkeypatch.setattr(near_dedup, "_buckets", lambda texts, idf, rows: docs.join(buckets, "doc_id").selectExpr("xxhash64(text) AS node", "band", "size"))
     assert {(r.doc_id, r.class_id) for r in near_dedup.near_duplicate_classes(docs).collect()} == {(0, 0), (3, 0), (1, 1), (2, 1)}
 
 
+def test_classes_of_a_large_group_equal_those_of_all_pairs(spark):
+    """Hundreds of variants of one text, most pairs of which are just below the threshold, and pairs of their own beside them."""
+    import random
+
+    draw, base = random.Random(5), prose(40, 120).split()
+
+    def varied(words: list[str], changes: int) -> list[str]:
+        words = list(words)
+        for place in draw.sample(range(len(words)), changes):
+            words[place] = draw.choice(["one", "two", "three"])
+        return words
+
+    texts = [varied(base, draw.choice([1, 2, 3, 4, 5])) for _ in range(600)]
+    for _ in range(40):
+        own = varied(base, 8)
+        texts += [own, varied(own, 1)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    idf = near_dedup.Idf(docs)
+    bags = [dict(zip(*[x.tolist() for x in bag])) for bag in near_dedup._bags(docs.select("text").toArrow()["text"].combine_chunks(), idf)]
+    root = list(range(len(texts)))
+
+    def top(k: int) -> int:
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    links = []
+    for a in range(len(bags)):
+        for b in range(a):
+            shared = sum(min(weight, bags[b].get(shingle, 0)) for shingle, weight in bags[a].items())
+            if shared >= 0.8 * (sum(bags[a].values()) + sum(bags[b].values()) - shared):
+                links.append((a, b))
+                root[top(a)] = top(b)
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert all(top(a) == top(b) for a in found for b in (found[a],))
+    assert sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
+    alone = [(a, b) for a, b in links if a >= 600]
+    assert sum(found[a] == found[b] for a, b in alone) >= 0.9 * len(alone) > 0
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(5, 5), (1, 0)]
     found = dict(graph.components(spark.createDataFrame(edges, "a long, b long")).collect())
