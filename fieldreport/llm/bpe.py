@@ -19,19 +19,19 @@ from collections.abc import Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 #: How a text is split before merging; no merge crosses these borders.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A blank that does not open the word after it, so that a text cannot be cut at each blank.
-LOOSE_BLANK = regex.compile(r" (?:\s|\Z)")
-FIRM_BLANK = regex.compile(r" (?=\S)")
+#: Bytes that may begin a white-space character or another one that ends no run of blanks.
+_MAYBE_SPACE = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 #: Bytes of distinct words in one recursive query, which bounds its memory.
 WORD_BYTES_PER_QUERY = 400_000
-#: Pieces of text whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED_PIECES = 400_000
-#: Characters of text between two recursive queries.
+#: Words and pieces of text whose ids a worker remembers; beyond that it starts anew.
+REMEMBERED = 400_000
+#: Bytes of text between two recursive queries.
 TEXT_PER_ROUND = 4_000_000
 
 ENCODE_SQL = """
@@ -60,8 +60,8 @@ SELECT word, id FROM step WHERE done ORDER BY place
 """
 
 DECODE_SQL = """
-SELECT string_agg(hex(token), '' ORDER BY place) AS text
-FROM ids JOIN vocabulary USING (id) GROUP BY word ORDER BY word
+SELECT string_agg(hex(token), '' ORDER BY place) AS text, word
+FROM ids JOIN vocabulary USING (id) GROUP BY word
 """
 
 
@@ -82,7 +82,10 @@ class Codec:
                   if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None]
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        #: Packed ids and decoded bytes of words, and of pieces made of whole words.
+        self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.ids: dict[str, bytes] = {}
+        self.decoded: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._register("m", pair=np.array([m[0] for m in merges], np.int64), merged=np.array([m[1] for m in merges], np.int32))
         self._register("v", id=pa.array(ranks.values(), pa.int32()), token=pa.array(ranks, pa.binary()))
@@ -99,9 +102,9 @@ class Codec:
     def _register(self, name: str, **columns) -> None:
         self.db.register(name, pa.table(columns))
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each word."""
-        out: list[np.ndarray] = []
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each word."""
+        out: list[bytes] = []
         first, sizes = 0, np.cumsum([0, *map(len, words)])
         while first < len(words):
             last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + WORD_BYTES_PER_QUERY, "right")) - 1)
@@ -109,68 +112,85 @@ class Codec:
             first = last
         return out
 
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
+    def _encode(self, words: list[bytes]) -> list[bytes]:
         letters = np.frombuffer(b"".join(words), np.uint8)
         word = np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words)))
         self._register("letters", word=word, place=np.arange(len(letters), dtype=np.int32), id=self.of_byte[letters])
         found = self.db.execute(ENCODE_SQL).fetchnumpy()
-        ids = np.asarray(found["id"], "<u4")
-        return np.split(ids, np.searchsorted(found["word"], np.arange(1, len(words))))
-
-    def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each list of token ids stands for; ids outside the vocabulary give nothing."""
-        lengths = list(map(len, ids))
-        texts = [b""] * len(ids)
-        if sum(lengths):
-            self._register("ids", word=np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-                           place=np.arange(sum(lengths), dtype=np.int32), id=np.concatenate(ids).astype(np.int32))
-            found = self.db.execute(DECODE_SQL.replace("AS text", "AS text, word")).fetchall()
-            for text, word in found:
+        ids = np.asarray(found["id"], "<u4").tobytes()
+        ends = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def decode(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes that each list of packed token ids stands for; ids outside the vocabulary give nothing."""
+        texts, all_ids = [b""] * len(ids), np.frombuffer(b"".join(ids), "<u4")
+        if len(all_ids):
+            self._register("ids", word=np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) // 4 for x in ids]),
+                           place=np.arange(len(all_ids), dtype=np.int32), id=all_ids.astype(np.int32))
+            for text, word in self.db.execute(DECODE_SQL).fetchall():
                 texts[word] = bytes.fromhex(text)
         return texts
 
+    def _split(self, piece: str) -> list[str]:
+        letters = piece[1:] if piece[0] == " " else piece
+        return [piece] if letters.isascii() and letters.isalpha() else self.split.findall(piece)
+
     def learn(self, pieces: set[str]) -> None:
         """Remember the ids and the decoded bytes of pieces, each made of whole words."""
-        words = {piece: self.split.findall(piece) for piece in pieces}
-        new = {w for row in words.values() for w in row}
-        whole = {w: rank for w in new if (rank := self.ranks.get(w.encode())) is not None}
-        rest = [w for w in new if w not in whole]
-        ids = self.encode([w.encode() for w in rest]) + [np.array([rank], "<u4") for rank in whole.values()]
-        found = dict(zip([*rest, *whole], zip([x.tobytes() for x in ids], self.decode(ids))))
+        words = {piece: self._split(piece) for piece in pieces}
+        new = list({word for row in words.values() for word in row}.difference(self.words))
+        if new:
+            in_bytes = [word.encode() for word in new]
+            ranks = list(map(self.ranks.get, in_bytes))  # a word that is a token is not taken apart
+            rest = iter(self.encode([word for word, rank in zip(in_bytes, ranks) if rank is None]))
+            ids = [next(rest) if rank is None else rank.to_bytes(4, "little") for rank in ranks]
+            self.words.update(zip(new, zip(ids, self.decode(ids))))
         for piece, row in words.items():
-            self.known[piece] = found[row[0]] if len(row) == 1 else tuple(b"".join(x) for x in zip(*[found[w] for w in row]))
+            found = [self.words[word] for word in row]
+            self.ids[piece], self.decoded[piece] = found[0] if len(row) == 1 else (b"".join([x[0] for x in found]), b"".join([x[1] for x in found]))
+
+    def forget(self) -> None:
+        """Start anew where more is remembered than REMEMBERED."""
+        if len(self.ids) > REMEMBERED:
+            self.ids.clear()
+            self.decoded.clear()
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
 
 
-def pieces_of(text: str) -> list[str]:
-    """Cut a text before each blank that belongs to the next word; no word crosses such a cut."""
-    if LOOSE_BLANK.search(text):
-        return [text[a:b] for a, b in _cuts(text)]
-    first, *rest = text.split(" ")
-    return [*([first] if first else []), *[" " + piece for piece in rest]]
+def pieces_of(texts: pa.LargeBinaryArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The texts cut before each blank that belongs to the next word, which no word crosses.
 
+    Returns all pieces, and the number of pieces before each text and at the end.
+    """
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+    edges = edges - edges[0]
+    begins = np.zeros(len(data) + 1, bool)
+    begins[: max(len(data) - 1, 0)] = (data[:-1] == 32) & ~_MAYBE_SPACE[data[1:]]
+    begins[edges] = True
+    bounds = np.flatnonzero(begins)
+    pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
+    return pieces, np.searchsorted(bounds, edges)
 
-def _cuts(text: str) -> Iterator[tuple[int, int]]:
-    first = 0
-    for found in FIRM_BLANK.finditer(text):
-        if found.start() > first:
-            yield first, found.start()
-            first = found.start()
-    if first < len(text):
-        yield first, len(text)
 
+def _joined(parts: list[bytes], indices: pa.Array, firsts: np.ndarray) -> pa.BinaryArray:
+    """For each text, the parts that its indices name, end to end."""
+    found = pa.array(parts, pa.large_binary()).take(indices)
+    ends = np.frombuffer(found.buffers()[1], np.int64)[firsts]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(firsts) - 1, [None, pa.py_buffer(ends), found.buffers()[2]]).cast(pa.binary())
 
-def _rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
+
+def _rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.LargeBinaryArray]]:
     """Keys and texts of a few documents at a time."""
     for batch in batches:
-        keys, texts, size = [], [], 0
-        for key, text in zip(batch.column(0), batch.column(1)):
-            keys.append(key.as_py())
-            texts.append(text.as_py() or "")
-            size += len(texts[-1])
-            if size >= TEXT_PER_ROUND:
-                yield keys, texts
-                keys, texts, size = [], [], 0
-        yield keys, texts
+        texts = batch.column(1).cast(pa.large_binary()).fill_null(b"")
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + TEXT_PER_ROUND, "right")))
+            yield batch.column(0)[first:last], texts[first:last]
+            first = last
 
 
 def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -186,14 +206,13 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec.shared(key, ranks)
         for keys, texts in _rounds(batches):
-            pieces = [pieces_of(text) for text in texts]
-            if len(codec.known) > REMEMBERED_PIECES:
-                codec.known.clear()
-            codec.learn(set().union(*pieces).difference(codec.known))
-            found = [[codec.known[piece] for piece in row] for row in pieces]
-            ids = [b"".join([x[0] for x in row]) for row in found]
-            decoded = [b"".join([x[1] for x in row]) for row in found]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                                              pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], schema=schema)
+            pieces, firsts = pieces_of(texts)
+            pieces = pieces.dictionary_encode()
+            distinct = pieces.dictionary.to_pylist()
+            codec.forget()
+            codec.learn(set(distinct).difference(codec.ids))
+            ids, decoded = [_joined([known[piece] for piece in distinct], pieces.indices, firsts) for known in (codec.ids, codec.decoded)]
+            n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([keys, n_tokens, ids, decoded], schema=schema)
 
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary, decoded binary")

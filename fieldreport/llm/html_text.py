@@ -3,8 +3,10 @@
 A page is read as a sequence of words and tags. Words score positive and tags negative, and the
 contiguous part with the highest sum is the article; one linear scan finds it. The weights come
 from all pages that mark their article with a single <article> element: a word or tag scores the
-logarithm of how much more common it is inside than outside. Elements that never hold article
-text, by their name, role or class, are left out of the sequence before.
+logarithm of how much more common it is inside than outside. A tag never weighs more than half a
+word, and one that only groups blocks a tenth, so that a short headline is no farther from its article
+than a paragraph; but the borders of article and main elements hold. Elements that say themselves that they are no article text, such as
+forms, navigation and adverts, are left out of the sequence before.
 
 Defined results: a null or empty page, and one without words, gives an empty text. Repeated pages
 each give a row. Unclosed elements and comments end with the page. Columns other than page_id,
@@ -32,18 +34,26 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text.
 OUTSIDE = set("aside button datalist dialog footer form head menu nav object select video audio canvas".split())
-#: Words of a class, id or role that mark an element as no part of the article.
+#: Words that make a class, id or role that of an element outside the article,
 OUTSIDE_NAMES = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
 notice notices popup modal overlay newsletter subscribe subscription signup login nav navbar navigation menu submenu breadcrumb breadcrumbs
 masthead header footer sidebar aside complementary contentinfo widget comment comments disqus respond replies related recommended share
 sharing social pagination pager toolbar search skip""".split())
-#: Words of a class that mark the header of an article rather than that of a site.
+#: where no other words stand beside them than these: "comment-list" is outside, but "no-comments" and "related-work" are not.
+NEUTRAL_NAMES = set("""area bar block body bottom box buttons container content form group holder inner items left links list message outer panel
+posts right section site slot stories thread top unit wrap wrapper""".split())
+#: Names of an article, whose header belongs to it.
 ARTICLE_NAMES = set("article post entry story".split())
 
-WORD = "word"
-#: Weights where no page marks its article, and for tags that marked pages lack.
-PLAIN = {WORD: 1.0, "article": -20.0, "/article": -20.0, "main": -20.0, "/main": -20.0}
-OTHER_TAG = -0.05
+WORD, GAP = "word", "gap"
+#: Elements that group blocks of any kind.
+GROUPING = set("blockquote div figure h1 h2 h3 h4 h5 h6 header p section".split())
+#: The least weight of tags, of those that group blocks, and the weight of one that no marked page has.
+LEAST_TAG, LEAST_GROUPING, OTHER_TAG = -0.5, -0.1, -0.05
+#: No article reaches beyond these.
+BORDERS = dict.fromkeys(["article", "/article", "main", "/main"], -1e6)
+#: Weights where no page marks its article.
+PLAIN = {WORD: 1.0} | BORDERS
 
 
 def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
@@ -51,13 +61,13 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if name in ("html", "body", "main") or "=" not in attributes:
         return False
-    words = {w for found in NAMED.findall(attributes) for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", "".join(found)).lower())}
-    hits = words & OUTSIDE_NAMES
-    return bool(hits) and not (hits == {"header"} and words & ARTICLE_NAMES)
+    names = [re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", one).lower()) for found in NAMED.findall(attributes) for one in "".join(found).split()]
+    own_header = in_article or any(ARTICLE_NAMES.intersection(words) for words in names)
+    return any(OUTSIDE_NAMES.intersection(words) and not set(words) - OUTSIDE_NAMES - NEUTRAL_NAMES and not (own_header and "header" in words) for words in names)
 
 
 def sequence(page: str) -> Iterator[tuple[str, str]]:
-    """Tags as (name, "") and texts as (WORD, text), without elements that hold no article text."""
+    """Tags as (name, "") and texts as (WORD, text); elements that hold no article text are a GAP."""
     last, left_out, depth, in_article = 0, None, 0, 0
     for found in TOKEN.finditer(page):
         if left_out is None and found.start() > last:
@@ -77,7 +87,8 @@ def sequence(page: str) -> Iterator[tuple[str, str]]:
             left_out = None  # the element was never closed
         if not closes and name not in VOID and _is_outside(name, found[4], in_article > 0):
             left_out, depth = name, 1
-            yield "/" + name, ""
+            if name not in INLINE:
+                yield GAP, ""
             continue
         if name == "article":
             in_article += -1 if closes else 1
@@ -142,8 +153,9 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
     if not len(found):
         return PLAIN
     score = np.log((found["inside"] + 1) / (found["inside"].sum() + 1)) - np.log((found["outside"] + 1) / (found["outside"].sum() + 1))
-    learned = {kind: float(np.clip(value, 0.5, 2)) if kind == WORD else float(min(10 * value, -0.01) if value < -2 else -0.01) for kind, value in zip(found["kind"], score)}
-    return PLAIN | learned
+    least = [LEAST_GROUPING if kind == GAP or kind.lstrip("/") in GROUPING else LEAST_TAG for kind in found["kind"]]
+    learned = {kind: float(np.clip(value, 1, 2) if kind == WORD else np.clip(value / 10, low, -0.01)) for kind, value, low in zip(found["kind"], score, least)}
+    return learned | BORDERS
 
 
 def extracted(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ drops most of them. What is left is compiled into one column expression.
 
 Defined results: a null or empty text has all statistics at 0 and gets a score like any other. Without
 labels of both kinds every score is the share of good labels, or 1 without any. Repeated rows each give
-a row. Labels, language, source and doc_id are no statistics.
+a row. Labels that contradict each other for one document are not read. Labels, language, source and
+doc_id are no statistics.
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def _learned(table: DataFrame, labels: DataFrame, label: str) -> Rules:
     """Rules for a label from the statistics of documents that are not held out."""
-    known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("label IN (0, 1)").dropDuplicates(["labelled"])
+    known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("label IN (0, 1)")
+    known = known.groupBy("labelled").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other").drop("other")
     known = table.where(~held_out()).join(known, F.col("doc_id") == F.col("labelled"))
     return fitted(known.orderBy(F.xxhash64("doc_id"), "_statistics").limit(SAMPLE).select("label", "_statistics"))
 
@@ -122,4 +124,6 @@ def scored(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFr
 def of_quality(docs: DataFrame, labels: DataFrame, least: float, label: str = "quality") -> DataFrame:
     """The documents that score at least so much, with all their columns."""
     rules = _learned(_measured(docs), labels, label)
-    return with_statistics(docs).where(rules.score() >= least).drop("_statistics")
+    # The table's own names cannot clash with that of the statistics.
+    plain = docs.toDF(*["text" if name == "text" else f"column_{k}" for k, name in enumerate(docs.columns)])
+    return with_statistics(plain).where(rules.score() >= least).drop("_statistics").toDF(*docs.columns)

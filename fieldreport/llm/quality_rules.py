@@ -117,4 +117,5 @@ def checked(docs: DataFrame) -> DataFrame:
     found = found.withColumn("common_distance", F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, divergence(_with_rest(shares), _with_rest(F.col("common_shares")))))
     found = found.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words")))
     far = (F.col("class_distance") > MAX_CLASS_DISTANCE) | F.coalesce(F.col("common_distance") > MAX_COMMON_DISTANCE, F.lit(False))
-    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "common_distance", "base_failed", (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"), "class_distance", "common_distance")

@@ -18,7 +18,9 @@ def test_near_duplicates(docs, none):
     assert len(found) == docs.count()
     assert {x for x in found if x[0] in (4, 5, 6)} == {(4, 4, 4), (5, 4, 4), (6, 4, 4)}
     assert all(x[1:] == (x[0], 1) for x in found if x[0] in (0, 1, 2, 3, 8, 9, 10, 11))
-    kept = near_dedup.without_near_duplicates(docs)
+    clashing = docs.selectExpr("*", "1 AS row", "2 AS root", "3 AS document")
+    assert near_dedup.without_near_duplicates(clashing).columns == clashing.columns
+    kept = near_dedup.without_near_duplicates(clashing).select(docs.columns)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [0, 1, 2, 3, 4, 7, 8, 9, 10, 11]
     assert near_dedup.near_duplicate_classes(none).count() == 0
 
@@ -157,6 +159,29 @@ def test_main_text(spark):
     assert html_text.extracted(pages.limit(0)).count() == 0
 
 
+def test_short_blocks_and_unusual_names_stay_in_the_article(spark):
+    """Pages of one site mark their article and hold an advert in a div; the others wrap each block of theirs."""
+    marked = [(k, "u", f"<body><div class=ad>{prose(k, 9)}</div><article><h1>{prose(k, 4)}</h1><p>{prose(k + 1, 80)}<p>{prose(k + 2, 60)}</article><div>{prose(k, 5)}</div>") for k in range(60)]
+    blocks = ["A headline", "By someone", prose(71, 90), "A short line", prose(72, 70), "The end."]
+    wrapped = "".join(f"<div class='{name}'><div>{text}</div></div>" for name, text in zip(["title", "byline has-sidebar", "text", "related-work", "no-comments", "last"], blocks))
+    pages = [(100, "u", f"<nav>Menu</nav><div>{wrapped}</div><footer>(c)</footer>"), (101, "u", f"<article class='post sidebar-none'>{wrapped}<div class='ad-box'>Buy</div></article><div class='comment-list'>{prose(73, 900)}</div>"),
+             (102, "u", f"<article><header><h1>{blocks[0]}</h1></header><section id=related-work><p>{blocks[2]}</p></section></article>"), (103, "u", "<p>" + "<b>word</b> " * 60_000)]
+    table = spark.createDataFrame(marked + pages, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in html_text.extracted(table).collect()}
+    assert found[100] == found[101] == "\n".join(blocks)
+    assert found[102] == "\n".join([blocks[0], blocks[2]]) and found[103] == " ".join(["word"] * 60_000)
+    assert all(found[k] == "\n".join([prose(k, 4), prose(k + 1, 80), prose(k + 2, 60)]) for k in range(60))
+
+
+def test_the_region_is_that_of_all_sums():
+    import random
+
+    for seed in range(200):
+        scores = [random.Random(seed).choice([-3, -1, 0.5, 2]) for _ in range(seed % 12)]
+        first, last = html_text.best_region(scores)
+        assert sum(scores[first:last]) == max([0, *(sum(scores[a:b]) for a in range(len(scores)) for b in range(a, len(scores) + 1))])
+
+
 def test_url_verdicts(spark):
     link = '<a href="https://bad.example.net/x">x</a>'
     pages = [(1, "http://A.Example.com/en/1?q", None), (2, "http://www.example.com/en/", ""), (3, "http://a.com", None), (4, None, None), (5, "no scheme", "x"),
@@ -180,11 +205,26 @@ def test_personal_data(spark, docs, none):
     found = {r.doc_id: r.s for r in pii.personal_data(rows).select("doc_id", pii.listed("checked").alias("s")).collect()}
     assert found.pop(70) == "email:2:14,ip:16:25,card:38:57,phone:62:79"
     assert not any(found.values())
-    cleaned = {r.doc_id: r.text for r in pii.redacted(rows).collect()}
+    clashing = rows.selectExpr("doc_id", "text", "1 AS spans", "2 AS document", "3 AS _spans")
+    assert pii.redacted(clashing).columns == clashing.columns
+    cleaned = {r.doc_id: r.text for r in pii.redacted(clashing).collect()}
     assert cleaned[70] == "ñ [email], [ip] 1.2.3.256 x [card] and [phone], 4111111111111112" and cleaned[0] is None
     assert pii.personal_data(none).count() == 0
 
 
+def test_phone_numbers_without_a_plus_and_rare_secrets(spark, monkeypatch):
+    """Phone numbers, order numbers and keys are made up. Few of the candidates are secrets."""
+    monkeypatch.setattr(pii, "SAMPLE", 60)
+    key = lambda k: hashlib.sha256(str(k).encode()).hexdigest()[:32]
+    rows = [(k, f"{prose(k, 12)} call 0{k % 90 + 10} {5550000 + k} before 2024-0{k % 9 + 1}-1{k % 10}, order {10**10 + 7 * k}.") for k in range(200)]
+    rows += [(k, f"{prose(k, 12)} commit {key(k)} and 1{k % 10}.0.{k % 7}.{k}.9, {k} 000 000 in all") for k in range(200, 800)] + [(k, f'{prose(k, 9)} token = "{key(k)}" end') for k in range(800, 830)]
+    added = ("number", "secret")
+    found = {r.doc_id: [text[s.start : s.stop] for s in r.spans if s.kind in added] for text, r in zip([t for _, t in rows], pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect())}
+    assert sum(found[k] == [f"0{k % 90 + 10} {5550000 + k}"] for k in range(200)) >= 190
+    assert sum(found[k] != [] for k in range(200, 800)) <= 6
+    assert sum(found[k] == [key(k)] for k in range(800, 830)) >= 28
+
+
 def test_quality_rules_count_like_plain_python(docs, none):
     found = {r.doc_id: r for r in quality_rules.checked(docs).collect()}
     for key, text in enumerate(odd_texts()):
@@ -203,8 +243,9 @@ def test_quality_classifier_learns_from_labels(spark, docs, none):
     labels = spark.createDataFrame([(k, k % 2, None) for k, _ in rows], "doc_id long, quality int, _statistics string")
     scores = quality_classifier.scored(texts, labels).where("held_out").collect()
     assert scores and all((r.score >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
-    kept = quality_classifier.of_quality(docs, labels, 0.0)
-    assert kept.columns == docs.columns and kept.count() == docs.count()
+    clashing = docs.withColumn("_statistics", docs["key"])
+    kept = quality_classifier.of_quality(clashing, labels.union(labels.selectExpr("doc_id", "1 - quality", "'x'").where("doc_id = 100")), 0.0)
+    assert kept.columns == clashing.columns and kept.count() == docs.count()
     assert quality_classifier.scored(none, labels).count() == 0
 
 
