@@ -273,8 +273,11 @@ def wide_report(report: DataFrame, slots: int) -> DataFrame:
     """The base report with one column group per doctor slot, in slot order, for spreadsheets.
 
     Slot i holds the i-th entry of the ordered doctor list; employees with fewer
-    doctors have nulls there. The schema is fixed by `slots`, so no pivot job runs.
+    doctors have nulls there. The schema is fixed by `slots`, so no pivot job runs. An employee
+    with more doctors than slots is an error, since no doctor may be left out.
     """
+    surplus = F.raise_error(F.format_string("employee %s has %d doctors for %d slots", "emp_id", F.size("doctors"), F.lit(slots)))
+    report = report.withColumn("emp_id", F.when(F.size("doctors") > slots, surplus.cast("string")).otherwise(F.col("emp_id")))
     roster_cols = [c for c in REPORT_COLUMNS if c not in ("emp_id", "total_camps", "doctors")]
     cols = [F.col("emp_id").alias(WIDE_KEY), *roster_cols, F.col("total_camps").alias(WIDE_TOTAL)]
     for i in range(1, slots + 1):

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldreport.functions.measures import roll_role
 from fieldreport.functions.text import is_vacant, vacancy_label
 from fieldreport.operators import hierarchy as h
 from fieldreport.session import materialize
@@ -232,10 +233,10 @@ def fill_gaps_cascade(wf: DataFrame, abm_quota: int = 2) -> DataFrame:
                  "state", "city", "hq", "total_camps", "expected_camps", "execution_percent"]
     abm_shown = shown.where(d == "abm").select(*base_cols).unionByName(filled_abm.select(*base_cols))
     # Running total of shown ABM rows per RBM name across SM blocks in report order.
-    block_abm = abm_shown.groupBy(*BLOCK).agg(F.sum("total_camps").alias("blk"))
-    blocks = (flagged.groupBy(*BLOCK)
-              .agg(F.max(F.col("_smp").cast("int")).alias("smp"), F.max(F.col("_rbp").cast("int")).alias("rbp"))
-              .join(block_abm, BLOCK, "left"))
+    # Grouping keeps the blocks of a null SM or RBM together, as a join would not.
+    parts = flagged.select(*BLOCK, F.col("_smp").cast("int").alias("smp"), F.col("_rbp").cast("int").alias("rbp"), F.lit(None).cast("bigint").alias("blk"))
+    parts = parts.unionByName(abm_shown.select(*BLOCK, F.col("total_camps").alias("blk")), allowMissingColumns=True)
+    blocks = parts.groupBy(*BLOCK).agg(F.max("smp").alias("smp"), F.max("rbp").alias("rbp"), F.sum("blk").alias("blk"))
     w_run = (Window.partitionBy("tenant_id", "rbm_name").orderBy(_name_key("sm_name"))
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     blocks = blocks.withColumn("run", F.coalesce(F.sum(F.coalesce("blk", F.lit(0))).over(w_run), F.lit(0)))
@@ -371,3 +372,41 @@ def waterfall_area_leaf(roster: DataFrame, camps: DataFrame, quota: int = 4) ->
     rows = (shown.select(*base_cols).unionByName(filled_rbm.select(*base_cols))
             .unionByName(filled_sm.select(*base_cols)))
     return _number(rows, _filled_keys(rows, "name"), _filled_blocks())
+
+
+def waterfall_by_path(roster: DataFrame, camps: DataFrame, leaf: str = "mr", quota: int = 4) -> DataFrame:
+    """Waterfall whose every level adds up to the tenant's total.
+
+    Each leaf counts once, along its own path of SM, RBM and ABM. Names that are missing or blank become
+    vacancies of the level above. Every manager on a path has a line, `real` if the roster holds one of
+    that name and role, else `filled` or `vacant`; managers without a team have a line of zeros.
+
+    leaf: "mr", or "abm" for the waterfall without medical representatives.
+    """
+    levels = ["sm", "rbm", "abm"][: 3 if leaf == "mr" else 2]
+    role = roll_role(F.col("designation"))
+    people = roster.withColumn("designation", role).where(role.isin(leaf, *levels))
+    leaves = people.where(role == leaf).join(camps.select("tenant_id", "emp_id", F.col("total_camps").alias("_c")), ["tenant_id", "emp_id"], "left")
+    leaves = leaves.withColumns({"total_camps": F.coalesce("_c", F.lit(0)).cast("bigint"), "expected_camps": F.lit(quota).cast("bigint")})
+    above = F.lit("")
+    for level in levels:
+        name = F.col(f"{level}_name")
+        leaves = leaves.withColumn(f"{level}_name", F.when(F.trim(name) != "", name).otherwise(vacancy_label(above)))
+        above = F.col(f"{level}_name")
+    paths = [f"{level}_name" for level in levels]
+    tree = leaves.select("tenant_id", *paths, "total_camps", "expected_camps")
+    for depth, level in enumerate(levels, 1):
+        own = [F.col(c) if k < depth else F.lit(None).cast("string").alias(c) for k, c in enumerate(paths)]
+        tree = tree.union(people.where(role == level).select("tenant_id", *own, F.lit(0).cast("bigint"), F.lit(0).cast("bigint")))
+    sums = tree.rollup("tenant_id", *paths).agg(F.sum("total_camps").alias("total_camps"), F.sum("expected_camps").alias("expected_camps"), F.grouping_id().alias("_g"))
+    known = people.where(role != leaf).groupBy("tenant_id", "designation", "name").agg(F.min(F.struct("emp_id", "state", "city", "hq")).alias("who"))
+    rows = leaves.withColumn("row_kind", F.lit("real"))
+    for depth, level in enumerate(levels, 1):
+        name = F.col(paths[depth - 1])
+        lines = sums.where((F.col("_g") == (1 << len(levels) - depth) - 1) & (F.trim(name) != "")).withColumns({"designation": F.lit(level), "name": name})
+        lines = lines.join(known, ["tenant_id", "designation", "name"], "left")
+        kind = F.when(F.col("who").isNotNull(), "real").when(is_vacant(name), "vacant").otherwise("filled")
+        lines = lines.withColumns({"row_kind": kind, **{c: F.coalesce(F.col("who")[c], F.lit("")) for c in ("emp_id", "state", "city", "hq")}})
+        rows = rows.unionByName(lines.drop("_g", "who"), allowMissingColumns=True)
+    rows = materialize(h.with_percent(rows))
+    return _number(rows, _filled_keys(rows, "name"), _filled_blocks())

@@ -144,11 +144,15 @@ def employee_doctor_report(spark: SparkSession, root: str, as_of=None) -> DataFr
     return report
 
 
-def employee_doctor_wide(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The base report in the spreadsheet layout, one column group per doctor slot."""
+def employee_doctor_wide(spark: SparkSession, root: str, as_of=None, slots: int | None = None) -> DataFrame:
+    """The base report in the spreadsheet layout, one column group per doctor slot.
+
+    slots: how many groups the layout has; more doctors than that are an error. By default the busiest
+    employee decides.
+    """
     j = job(spark, root, as_of)
     report = materialize(facts.employee_doctor_report(j.roster, _metrics(j)))
-    return facts.wide_report(report, facts.slot_count(report))
+    return facts.wide_report(report, slots if slots is not None else facts.slot_count(report))
 
 
 def month_fact_extract(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -308,6 +312,18 @@ def waterfall_area_leaf(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return wf.waterfall_area_leaf(j.roster, _camps(j))
 
 
+def waterfall_cascade_by_path(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The waterfall of medical representatives in which each level adds up to the tenant's total."""
+    j = job(spark, root, as_of)
+    return wf.waterfall_by_path(j.roster, _camps(j))
+
+
+def waterfall_area_leaf_by_path(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The waterfall of area managers in which each level adds up to the tenant's total."""
+    j = job(spark, root, as_of)
+    return wf.waterfall_by_path(j.roster, _camps(j), "abm")
+
+
 def region_summary(spark: SparkSession, root: str, as_of=None, preset: str = "standard") -> DataFrame:
     j = job(spark, root, as_of)
     camps = _camps(j)
@@ -318,8 +334,13 @@ def region_summary(spark: SparkSession, root: str, as_of=None, preset: str = "st
 
 
 def region_blocks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The standard waterfall in blocks per regional manager, also written as one output per label."""
     j = job(spark, root, as_of)
-    return labels.region_blocks(wf.waterfall_standard(j.roster, _camps(j)))
+    blocks = materialize(labels.region_blocks(wf.waterfall_standard(j.roster, _camps(j))))
+    out = run.Publication(spark, j.as_of.replace(day=1))
+    out.write(blocks, "standard/region_blocks", ["row_order"], ["label"])
+    out.finish(j.config)
+    return blocks
 
 
 def region_sheet_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -330,13 +351,11 @@ def row_style(spark: SparkSession, root: str) -> DataFrame:
     return labels.row_style(job(spark, root).roster)
 
 
-def column_widths(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Widths for the base report and the standard waterfall, per tenant and column."""
-    j = job(spark, root, as_of)
-    report = facts.report_totals(j.roster, _counts(j))
-    waterfall = wf.waterfall_standard(j.roster, _camps(j)).drop("row_order", "row_kind", *PRESETS["standard"].drops)
-    return (labels.column_widths(report, "employee_doctor_report")
-            .unionByName(labels.column_widths(waterfall, "waterfall")))
+def column_widths(spark: SparkSession, root: str, as_of=None, preset: str = "standard") -> DataFrame:
+    """Widths for every report of a preset, per tenant and column, those of the doctors included."""
+    p, month = PRESETS[preset], run.MonthRun(job(spark, root, as_of))
+    waterfall = materialize(month.waterfall(p))
+    return month.column_widths(p, waterfall, month.region_summary(p, waterfall), month.off_role(p))
 
 
 # Runs

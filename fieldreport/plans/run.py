@@ -19,6 +19,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fieldreport.operators import activity, audits, facts, labels, waterfall as wf
 from fieldreport.operators import hierarchy as h
@@ -55,7 +56,10 @@ def published(spark: SparkSession, report: str) -> DataFrame:
     """A written report: for each tenant and month the rows of its latest finished run."""
     out = output_dir(spark)
     runs = spark.read.parquet(f"{out}/published").where(F.col("report") == report).groupBy("month", "tenant_id").agg(F.max("run").alias("run"))
-    return spark.read.parquet(f"{out}/{report}").join(runs, ["month", "tenant_id", "run"], "left_semi").drop("run")
+    # Ids and labels made of digits stay text.
+    found = spark.read.parquet(f"{out}/{report}").schema
+    schema = StructType([StructField(f.name, StringType() if f.name in ("tenant_id", "label", "run") else f.dataType) for f in found])
+    return spark.read.schema(schema).parquet(f"{out}/{report}").join(runs, ["month", "tenant_id", "run"], "left_semi").drop("run")
 
 
 class MonthRun:
@@ -107,6 +111,13 @@ class MonthRun:
     def off_role(self, preset: Preset) -> DataFrame:
         return activity.off_role_activity(self.roster, self.metrics, preset.off_role_excludes)
 
+    def column_widths(self, preset: Preset, waterfall: DataFrame, regions: DataFrame, off_role: DataFrame) -> DataFrame:
+        """The widths of all reports of a preset."""
+        doctors = self.report.select("tenant_id", F.inline("doctors"))
+        parts = [(self.report.drop("doctors"), "employee_doctor_report"), (doctors, "employee_doctor_report"), (waterfall.drop("row_order", "row_kind", *preset.drops), "waterfall"),
+                 (regions.drop("row_order"), "region_summary"), (off_role, "off_role")]
+        return reduce(DataFrame.unionByName, [labels.column_widths(part, name, preset.name != "area_leaf") for part, name in parts])
+
     def stage_counts(self) -> DataFrame:
         j = self.job
         stages = {
@@ -211,11 +222,7 @@ def write_preset(run: MonthRun, preset: Preset, out: Publication) -> None:
     styled = shown.withColumns({"fill": row_fill(F.col("designation")), "bold": row_bold(F.col("designation"))})
     out.write(styled, f"{preset.name}/waterfall", ["row_order"])
     regions, off_role = run.region_summary(preset, waterfall), run.off_role(preset)
-    blank_zero = preset.name != "area_leaf"
-    doctors = run.report.select("tenant_id", F.inline("doctors"))
-    parts = [(run.report.drop("doctors"), "employee_doctor_report"), (doctors, "employee_doctor_report"), (shown.drop("row_order", "row_kind"), "waterfall"),
-             (regions.drop("row_order"), "region_summary"), (off_role, "off_role")]
-    widths = reduce(DataFrame.unionByName, [labels.column_widths(part, name, blank_zero) for part, name in parts])
+    widths = run.column_widths(preset, waterfall, regions, off_role)
     out.write(widths, f"{preset.name}/column_widths", ["report", "column"])
     out.write(regions, f"{preset.name}/region_summary", ["row_order"])
     out.write(off_role, f"{preset.name}/off_role", ["emp_id"])

@@ -72,8 +72,15 @@ def is_roster_document(body: Column) -> Column:
 
 
 def document_entries(docs: DataFrame, keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
-    """Every top-level entry of each document, in document order: keys..., pos, emp_id, attrs."""
-    return docs.select(*keys, F.posexplode(parse_document(F.col("body"))).alias("pos", "emp_id", "attrs"))
+    """Every top-level entry of each document, in document order: keys..., pos, emp_id, attrs, regions.
+
+    regions is the region list where it is a JSON list; a string that only looks like one is none.
+    """
+    typed = F.from_json("body", "map<string,map<string,variant>>")
+    lists = F.transform(F.map_values(typed), lambda v: F.try_variant_get(F.try_element_at(v, F.lit("region_list")), "$", "array<string>"))
+    docs = docs.select(*keys, parse_document(F.col("body")).alias("document"), lists.alias("lists"))
+    entries = docs.select(*keys, "lists", F.posexplode("document").alias("pos", "emp_id", "attrs"))
+    return entries.withColumn("regions", F.get("lists", "pos")).drop("lists")
 
 
 def latest_entries(entries: DataFrame, keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
@@ -83,16 +90,11 @@ def latest_entries(entries: DataFrame, keys: tuple[str, ...] = ("tenant_id",)) -
             .where(F.col("_last") == 1).drop("_last", "pos"))
 
 
-def region_text(value: Column) -> Column:
-    """A list of regions becomes its elements joined by ", "; any other value passes through."""
-    return F.coalesce(F.array_join(F.from_json(value, "array<string>"), ", "), value)
-
-
 def entry_columns(entries: DataFrame, keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:
     attrs = F.col("attrs")
     cols = [F.try_element_at(attrs, F.lit(src)).alias(dst) for dst, src in ATTRIBUTES.items()]
     return entries.select(*keys, "emp_id", *cols,
-                          region_text(F.try_element_at(attrs, F.lit("region_list"))).alias("region_list"))
+                          F.coalesce(F.array_join("regions", ", "), F.try_element_at(attrs, F.lit("region_list"))).alias("region_list"))
 
 
 def roster_rows(docs: DataFrame, keys: tuple[str, ...] = ("tenant_id",)) -> DataFrame:

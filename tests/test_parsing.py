@@ -119,3 +119,20 @@ def test_json_member_is_read_strictly(spark, text, value):
 def test_roster_with_trailing_text_or_single_quotes_is_none(spark):
     docs = _docs(spark, {"A": '{"1": {"mr_name": "X"}} x', "B": "{'1': {'mr_name': 'X'}}", "C": '{"1": {"mr_name": "Y"}}\n'})
     assert [r["tenant_id"] for r in rs.roster_rows(docs).collect()] == ["C"]
+
+
+def test_a_region_string_that_looks_like_a_list_is_kept(spark):
+    body = '{"1": {"region_list": ["N", "S"]}, "2": {"region_list": "[\\"N\\", \\"S\\"]"}, "3": {"region_list": "N"}, "4": {}, "1": {"region_list": ["W"]}}'
+    rows = {r["emp_id"]: r["region_list"] for r in rs.roster_rows(_docs(spark, {"T": body})).collect()}
+    assert rows == {"1": "W", "2": '["N", "S"]', "3": "N", "4": None}
+
+
+def test_more_doctors_than_slots_are_an_error(spark):
+    from fieldreport.operators import facts
+
+    doctors = "array(named_struct('doctor_name', 'A', 'doctor_id', 'a', 'doc_total_camps', 1L, 'total_tests', 1L, 'total_rx', 0L, 'total_strips', 0L))"
+    others = [f"'' AS {c}" for c in facts.REPORT_COLUMNS if c not in ("emp_id", "doctors")]
+    report = spark.sql(f"SELECT '7' AS emp_id, {doctors} AS doctors, {', '.join(others)}")
+    assert facts.wide_report(report, 2).first()["Doctor 1"] == "A"
+    with pytest.raises(Exception, match="employee 7 has 1 doctors for 0 slots"):
+        facts.wide_report(report, 0).collect()

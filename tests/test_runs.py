@@ -51,7 +51,7 @@ def test_each_preset_writes_its_waterfall(spark, data_dir):
         assert manifest.count() >= 1
         wf = published(spark, f"{name}/waterfall")
         assert wf.count() > 0
-        assert wf.groupBy("tenant_id", "row_order").count().where(F.col("count") > 1).count() == 0
+        assert wf.groupBy("month", "tenant_id", "row_order").count().where(F.col("count") > 1).count() == 0
 
 
 def test_refresh_rebuilds_listed_months(spark, data_dir):

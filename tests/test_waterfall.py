@@ -101,6 +101,55 @@ def test_path_rollup_levels_add_up(spark, data_dir):
     assert per and all(len(v) == 1 for v in per.values())
 
 
+PEOPLE = ("tenant_id string, emp_id string, name string, designation string, abm_name string, rbm_name string, "
+          "sm_name string, state string, city string, hq string, region_list string")
+
+
+def people(spark, *rows):
+    return spark.createDataFrame([("T", str(k), *row, "S", "C", "H", None) for k, row in enumerate(rows, 1)], PEOPLE)
+
+
+def test_cascade_fills_managers_above_a_null_sales_manager(spark):
+    """Ali leads M1 (3 camps) and M2 (1); their RBM "Rae" is not in the roster and no SM is named."""
+    roster = people(spark, ("Ali", "ABM", "Ali", "Rae", None), ("M1", "MR", "Ali", "Rae", None), ("M2", "MR", "Ali", "Rae", None))
+    camps = spark.createDataFrame([("T", "2", 3), ("T", "3", 1)], "tenant_id string, emp_id string, total_camps bigint")
+    rows = wf.waterfall_cascade(roster, camps)
+    assert lines(rows) == [("M1", "mr", 3, 0, 0), ("M2", "mr", 1, 0, 0), ("Ali", "abm", 4, 2, 200), ("Rae", "rbm", 4, 2, 200)]
+    assert [r["name"] for r in rows.where("row_kind = 'filled'").collect()] == ["Rae"]
+
+
+def test_area_leaf_fills_regional_and_sales_managers(spark):
+    """Neither Rae, who leads Ali and Bea, nor Sam above them is in the roster."""
+    roster = people(spark, ("Ali", "ABM", "Ali", "Rae", "Sam"), ("Bea", "ABM", "Bea", "Rae", "Sam"))
+    camps = spark.createDataFrame([("T", "1", 3), ("T", "2", 2)], "tenant_id string, emp_id string, total_camps bigint")
+    rows = wf.waterfall_area_leaf(roster, camps)
+    assert [r[:4] for r in lines(rows)] == [("Ali", "abm", 3, 4), ("Bea", "abm", 2, 4), ("Rae", "rbm", 5, 8), ("Sam", "sm", 5, 8)]
+    assert sorted(r["name"] for r in rows.where("row_kind = 'filled'").collect()) == ["Rae", "Sam"]
+
+
+def test_path_waterfall_counts_each_leaf_once(spark):
+    """M1 has a full path, M2 an absent ABM, M3 no RBM and M4 no manager at all; Zoe leads nobody."""
+    roster = people(spark, ("Sam", "SM", "Sam", "Sam", "Sam"), ("Rae", "rbm", "Rae", "Rae", "Sam"), ("Ali", "ABM", "Ali", "Rae", "Sam"), ("Zoe", "ABM", "Zoe", "Rae", "Sam"),
+                    ("M1", "MR", "Ali", "Rae", "Sam"), ("M2", "MR", "Gone", "Rae", "Sam"), ("M3", "MR", "Ali", " ", "Sam"), ("M4", "MR", None, None, None))
+    camps = spark.createDataFrame([("T", str(k), k) for k in range(1, 9)], "tenant_id string, emp_id string, total_camps bigint")
+    rows = wf.waterfall_by_path(roster, camps)
+    assert [r[:4] for r in lines(rows)] == [
+        ("M1", "mr", 5, 4), ("Ali", "abm", 5, 4), ("M2", "mr", 6, 4), ("Gone", "abm", 6, 4), ("Zoe", "abm", 0, 0), ("Rae", "rbm", 11, 8),
+        ("M3", "mr", 7, 4), ("Ali", "abm", 7, 4), ("Vacant (Sam)", "rbm", 7, 4), ("Sam", "sm", 18, 12),
+        ("M4", "mr", 8, 4), ("Vacant (Vacant (Vacant ()))", "abm", 8, 4), ("Vacant (Vacant ())", "rbm", 8, 4), ("Vacant ()", "sm", 8, 4)]
+    assert {r["name"]: r["row_kind"] for r in rows.where("designation = 'abm'").collect()} == {
+        "Ali": "real", "Gone": "filled", "Zoe": "real", "Vacant (Vacant (Vacant ()))": "vacant"}
+
+
+@pytest.mark.parametrize("build, leaf", [(jobs.waterfall_cascade_by_path, "mr"), (jobs.waterfall_area_leaf_by_path, "abm")])
+def test_levels_of_a_path_waterfall_add_up(spark, data_dir, build, leaf):
+    rows = build(spark, os.path.join(data_dir, "sf0.01")).groupBy("tenant_id", "designation").agg(F.sum("total_camps"), F.sum("expected_camps")).collect()
+    levels = {}
+    for tenant, designation, camps, quota in rows:
+        levels.setdefault(tenant, {})[designation] = (camps, quota)
+    assert levels and all(set(found) >= {leaf, "rbm", "sm"} and len(set(found.values())) == 1 for found in levels.values())
+
+
 def test_null_region_orphans_get_an_empty_vacancy_label(spark):
     roster = spark.createDataFrame(
         [("T", "1", "Sam", "SM", "Sam", "Sam", "Sam", "S", "C", "H", None),
