@@ -285,3 +285,18 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
     found = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     texts = [r.text for r in found.collect()]
     assert 100 < len(texts) == len(set(texts))
+
+
+def test_pipeline_stages_on_odd_and_empty_tables(spark, docs, none, tmp_path):
+    """Every stage keeps the columns, whatever their names, and runs without rows, labels or benchmark items."""
+    import corpus_pipeline
+
+    for folder, labels in (("some", [(k, k % 2, 0) for k in range(12)]), ("no", [])):
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / folder / "labels.parquet"))
+        items = spark.createDataFrame([(1, prose(3, 30)), (2, None)], "item_id long, text string")
+        items.limit(2 * bool(labels)).write.parquet(str(tmp_path / folder / "benchmark.parquet"))
+        for table in (docs.selectExpr("*", "1 AS spans", "2 AS root", "3 AS document", "4 AS _statistics"), none):
+            for name, stage in corpus_pipeline.STAGES:
+                kept = stage(spark, table, str(tmp_path / folder))
+                assert name == "tokens" or kept.columns == table.columns
+                assert kept.count() <= table.count()
