@@ -13,7 +13,6 @@ an empty table gives an empty result.
 from __future__ import annotations
 
 import base64
-import uuid
 from collections.abc import Iterator
 
 import duckdb
@@ -29,8 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 #: Bytes of distinct words in one recursive query, which bounds its memory.
 WORD_BYTES_PER_QUERY = 400_000
-#: Words and pieces of text whose ids a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+#: Words and pieces of text whose ids a task remembers; beyond that it starts anew.
+REMEMBERED = 200_000
 #: Bytes of text between two recursive queries.
 TEXT_PER_ROUND = 4_000_000
 
@@ -74,8 +73,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Codec:
     """Encodes and decodes distinct words with the tables of one vocabulary."""
 
-    _latest: tuple[int, Codec] | None = None
-
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         merges = [(a << 32 | b, rank) for token, rank in ranks.items() for cut in range(1, len(token))
@@ -92,13 +89,6 @@ class Codec:
         self.db.execute("CREATE TABLE merges AS FROM m")
         self.db.execute("CREATE TABLE vocabulary AS FROM v")
 
-    @classmethod
-    def shared(cls, key: int, ranks) -> Codec:
-        """The codec of a broadcast vocabulary, built once per Python worker."""
-        if cls._latest is None or cls._latest[0] != key:
-            cls._latest = (key, cls(ranks.value))
-        return cls._latest[1]
-
     def _register(self, name: str, **columns) -> None:
         self.db.register(name, pa.table(columns))
 
@@ -149,6 +139,13 @@ class Codec:
             found = [self.words[word] for word in row]
             self.ids[piece], self.decoded[piece] = found[0] if len(row) == 1 else (b"".join([x[0] for x in found]), b"".join([x[1] for x in found]))
 
+    def close(self) -> None:
+        """Give all memory back."""
+        self.db.close()
+        for known in (self.words, self.ids, self.decoded):
+            known.clear()
+        pa.default_memory_pool().release_unused()
+
     def forget(self) -> None:
         """Start anew where more is remembered than REMEMBERED."""
         if len(self.ids) > REMEMBERED:
@@ -200,11 +197,10 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
     numpy.frombuffer(ids, "<u4") reads them) and decoded (the bytes the ids stand for).
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file))  # one vocabulary, of fixed size
-    key = uuid.uuid4().int
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.binary()), ("decoded", pa.binary())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec.shared(key, ranks)
+        codec = Codec(ranks.value)
         for keys, texts in _rounds(batches):
             pieces, firsts = pieces_of(texts)
             pieces = pieces.dictionary_encode()
@@ -214,5 +210,7 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
             ids, decoded = [_joined([known[piece] for piece in distinct], pieces.indices, firsts) for known in (codec.ids, codec.decoded)]
             n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([keys, n_tokens, ids, decoded], schema=schema)
+        # The worker goes on to other tasks, which need the memory.
+        codec.close()
 
     return docs.select(docs["doc_id"], docs["text"]).mapInArrow(encode, "doc_id long, n_tokens long, token_ids binary, decoded binary")
