@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldreport.llm.removal import without
 from fieldreport.llm.words import LOOSE, hashed_words, mixed
 from fieldreport.session import materialize
 
@@ -124,5 +125,5 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no passage with any benchmark item, with all their columns."""
     texts = docs.select(F.xxhash64("text").alias("key"), "text")
-    found = overlaps(texts, benchmark.select("item_id", "text")).select("key").distinct()
-    return docs.join(found, F.xxhash64(docs["text"]) == found["key"], "left_anti")
+    found = materialize(overlaps(texts, benchmark.select("item_id", "text")).select("key").distinct())
+    return without(docs, F.xxhash64(docs["text"]), found)
