@@ -18,9 +18,12 @@ from fieldreport.sources.tables import Inputs, load_inputs
 def latest_camp_day(inputs: Inputs) -> dt.date:
     """The most recent camp day on record, the default report date.
 
-    A one-column aggregate; the month-to-date window then ends at that day's midnight.
+    A camp dated after its row arrived is a typing error and does not count, so that one such row
+    cannot move every report to a month without activity. The month-to-date window ends at the midnight
+    that begins this day.
     """
-    value = inputs.user_tests.agg(F.max(F.to_date("camp_ts")).alias("d")).first()["d"]
+    arrived = inputs.user_tests.where(F.col("camp_ts") <= F.col("created_ts"))
+    value = arrived.agg(F.max(F.to_date("camp_ts")).alias("d")).first()["d"]
     if value is None:
         raise ValueError("no camp times on record; pass as_of explicitly")
     return value

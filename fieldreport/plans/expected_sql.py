@@ -1,7 +1,7 @@
 """Each query stated in plain SQL (DuckDB dialect), used by the tests as an independent oracle.
 
 Every statement reads the five input tables by name and resolves the default report
-date the way the jobs do: the latest camp day on record. The window of a month-to-date
+date the way the jobs do: the latest camp day on record, but for camps dated after their arrival. The window of a month-to-date
 query runs from the first of that month at 00:00 to that day at 00:00.
 """
 
@@ -10,7 +10,7 @@ _P = r"""p AS (
   SELECT CAST(date_trunc('month', max(camp_ts)) AS TIMESTAMP) AS w0,
          CAST(CAST(max(camp_ts) AS DATE) AS TIMESTAMP) AS w1,
          CAST(CAST(max(camp_ts) AS DATE) AS TIMESTAMP) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS w1_day
-  FROM user_tests)"""
+  FROM user_tests WHERE camp_ts <= created_ts)"""
 
 _VT = r"""vt AS (
   SELECT t.* FROM user_tests t, p
