@@ -93,6 +93,8 @@ def hashed_words(texts: pa.Array, codes: np.ndarray = EXACT) -> Iterator[Words]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
         yield _hashed(first, offsets[first : last + 1], data, codes)
         first = last
+    # Earlier batches are done with; the executor needs their memory.
+    pa.default_memory_pool().release_unused()
 
 
 def _hashed(row: int, offsets: np.ndarray, data: np.ndarray, codes: np.ndarray) -> Words:
