@@ -1,11 +1,14 @@
 """A monthly run writes every report per tenant and month, and a rerun replaces rather than doubles."""
 
 import os
+import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldreport.plans import jobs
 from fieldreport.plans.run import Publication, published
+from fieldreport.session import side_by_side
 
 
 def test_a_run_replaces_a_tenants_month_whole(spark):
@@ -29,6 +32,13 @@ def test_a_run_replaces_a_tenants_month_whole(spark):
     assert read() == [(5, "A", "east", 5), (5, "B", "east", 3)]
 
 
+def test_steps_run_at_the_same_time_and_pass_errors_on(spark):
+    both = threading.Barrier(2)
+    side_by_side(lambda: both.wait(30), lambda: both.wait(30))
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(lambda: 1 / 0, lambda: None)
+
+
 def test_rerun_replaces_output(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     first = {r["tenant_id"]: r.asDict() for r in jobs.tenant_report_run(spark, root).collect()}
