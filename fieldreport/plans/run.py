@@ -39,11 +39,19 @@ class Publication:
         self.out, self.month, self.reports = output_dir(spark), month, []
         self.run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{run_id()}"
 
-    def write(self, df: DataFrame, report: str, sort: list[str], by: list[str] | None = None) -> None:
-        """Write a report per tenant, and per value of the columns `by`; large tenants are split over tasks."""
+    def write(self, df: DataFrame, report: str, sort: list[str], by: list[str] | None = None, small: bool = False) -> None:
+        """Write a report per tenant, and per value of the columns `by`; large tenants are split over tasks.
+
+        `small` says that there are many folders of few rows each. Opening files takes most of the time then, so
+        the folders are dealt out whole over all cores, however few bytes they hold.
+        """
         folders = ["month", "tenant_id", "run", *(by or [])]
-        out = df.withColumns({"month": F.lit(self.month), "run": F.lit(self.run)}).hint("rebalance", "tenant_id")
-        out.sortWithinPartitions(*folders, *sort).write.mode("append").partitionBy(*folders).parquet(f"{self.out}/{report}")
+        out = df.withColumns({"month": F.lit(self.month), "run": F.lit(self.run)})
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        out = out.repartition(4 * cores, "tenant_id", *(by or [])) if small else out.hint("rebalance", "tenant_id")
+        # Tasks put their files in place themselves: nobody reads them before `finish`.
+        writer = out.sortWithinPartitions(*folders, *sort).write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        writer.mode("append").partitionBy(*folders).parquet(f"{self.out}/{report}")
         self.reports.append(report)
 
     def finish(self, tenants: DataFrame) -> None:
@@ -222,7 +230,7 @@ def write_preset(run: MonthRun, preset: Preset, manifest: DataFrame, out: Public
     blocks = labels.region_blocks(waterfall, preset.reserved_labels)
     blocks = blocks.drop(*[c for c in preset.drops if c in blocks.columns])
     side_by_side(
-        lambda: out.write(blocks, f"{preset.name}/region_blocks", ["row_order"], ["label"]),
+        lambda: out.write(blocks, f"{preset.name}/region_blocks", ["row_order"], ["label"], small=True),
         lambda: out.write(run.column_widths(preset, waterfall, regions, off_role), f"{preset.name}/column_widths", ["report", "column"]),
         lambda: out.write(styled, f"{preset.name}/waterfall", ["row_order"]),
         lambda: out.write(regions, f"{preset.name}/region_summary", ["row_order"]),

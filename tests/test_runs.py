@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldreport.plans import jobs
 from fieldreport.plans.run import Publication, published
-from fieldreport.session import side_by_side
+from fieldreport.session import output_dir, side_by_side
 
 
 def test_a_run_replaces_a_tenants_month_whole(spark):
@@ -32,6 +32,19 @@ def test_a_run_replaces_a_tenants_month_whole(spark):
     assert read() == [(5, "A", "east", 5), (5, "B", "east", 3)]
 
 
+def test_small_folders_are_written_by_many_tasks_one_file_each(spark):
+    import datetime as dt
+    from pathlib import Path
+
+    rows = spark.range(200).selectExpr("'A' AS tenant_id", "string(id % 40) AS label", "id AS n")
+    out = Publication(spark, dt.date(2026, 5, 1))
+    out.write(rows, "made_up_blocks", ["n"], ["label"], small=True)
+    out.finish(spark.createDataFrame([("A",)], "tenant_id string"))
+    files = list(Path(output_dir(spark), "made_up_blocks").rglob("part-*.parquet"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
+    assert published(spark, "made_up_blocks").count() == 200
+
+
 def test_steps_run_at_the_same_time_and_pass_errors_on(spark):
     both = threading.Barrier(2)
     side_by_side(lambda: both.wait(30), lambda: both.wait(30))
