@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,13 +64,18 @@ def is_vacant(name: Column) -> Column:
     return F.coalesce(name.startswith(VACANT_PREFIX), F.lit(False))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), where value is computed once however often `use` names it, also within lambda functions."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def json_object(text: Column, schema: str) -> Column:
     """A JSON text as the map type `schema`; null unless the whole text is one object.
 
     Read as the only element of an array, so that nothing may follow the object.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return once(parsed, lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
 
 
 def json_members(text: Column) -> Column:
@@ -80,7 +87,11 @@ def json_members(text: Column) -> Column:
     typed = F.transform(entries, lambda e: F.struct(e["key"].alias("name"), F.schema_of_variant(e["value"]).alias("kind"), e["value"].alias("value")))
     plain = F.transform(typed, lambda e: F.struct(e["name"].alias("name"), e["kind"].alias("kind"), F.when(
         ~e["kind"].rlike("^(?:OBJECT|ARRAY|VOID)"), F.try_variant_get(e["value"], "$", "string")).alias("value")))
-    return F.filter(plain, lambda e, i: ~F.exists(F.slice(plain, i + 2, F.size(plain)), lambda later: later["name"] == e["name"]))
+
+    def latest(members: Column) -> Column:
+        return F.filter(members, lambda e, i: ~F.exists(F.slice(members, i + 2, F.size(members)), lambda later: later["name"] == e["name"]))
+
+    return once(plain, latest)
 
 
 def json_member(text: Column, name: Column) -> Column:

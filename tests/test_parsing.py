@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldreport.functions.measures import execution_percent
-from fieldreport.functions.text import packed_left, packed_right
+from fieldreport.functions.text import json_members, packed_left, packed_right
 from fieldreport.sources import roster as rs
 from fieldreport.sources.config import clean_tenant_config
 
@@ -136,3 +136,8 @@ def test_more_doctors_than_slots_are_an_error(spark):
     assert facts.wide_report(report, 2).first()["Doctor 1"] == "A"
     with pytest.raises(Exception, match="employee 7 has 1 doctors for 0 slots"):
         facts.wide_report(report, 0).collect()
+
+
+def test_a_json_text_is_parsed_once_for_all_its_members(spark):
+    members = spark.range(1).select(json_members(F.concat(F.lit('{"a": '), F.col("id"), F.lit("}"))).alias("m"))
+    assert members._jdf.queryExecution().analyzed().toString().count("from_json") == 1
