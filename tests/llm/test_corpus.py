@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from fieldreport.llm import bpe, decontamination, graph, html_text, lattice_lm, near_dedup, pii, quality_classifier, quality_rules, substring_dedup, url_filter
 from fieldreport.llm.queries import PIECE_FILE, URL_RULES, rank_file
@@ -212,9 +213,16 @@ def test_personal_data(spark, docs, none):
     assert pii.personal_data(none).count() == 0
 
 
-def test_phone_numbers_without_a_plus_and_rare_secrets(spark, monkeypatch):
+def test_all_certain_spans_are_examples(spark):
+    """The order numbers are made up."""
+    docs = spark.range(10_500).selectExpr("id AS doc_id", "concat('order ', 10000000 + id) AS text")
+    table = pii.candidates(docs).select("doc_id", *pii.CHECKED, F.expr(pii._with_features("number")).alias("number"))
+    made = pii.PER_FORMAT * len(pii.OTHER_FORMATS)
+    assert pii._examples(table, "number").where("label = 0").agg(F.sum("n")).first()[0] == 10_500 + made
+
+
+def test_phone_numbers_without_a_plus_and_rare_secrets(spark):
     """Phone numbers, order numbers and keys are made up. Few of the candidates are secrets."""
-    monkeypatch.setattr(pii, "SAMPLE", 60)
     key = lambda k: hashlib.sha256(str(k).encode()).hexdigest()[:32]
     rows = [(k, f"{prose(k, 12)} call 0{k % 90 + 10} {5550000 + k} before 2024-0{k % 9 + 1}-1{k % 10}, order {10**10 + 7 * k}.") for k in range(200)]
     rows += [(k, f"{prose(k, 12)} commit {key(k)} and 1{k % 10}.0.{k % 7}.{k}.9, {k} 000 000 in all") for k in range(200, 800)] + [(k, f'{prose(k, 9)} token = "{key(k)}" end') for k in range(800, 830)]
