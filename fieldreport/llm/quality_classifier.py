@@ -27,8 +27,6 @@ from fieldreport.llm.trees import Split, conjunction, paths
 from fieldreport.llm.words import EXACT, Words, hashed_words, mixed
 from fieldreport.session import materialize
 
-#: Labelled documents that a model is fitted on, at most; those with the lowest hashes are taken.
-SAMPLE = 20_000
 TREES, DEPTH, PENALTY = 20, 3, 0.002
 
 #: Bytes counted as a share of all in words.
@@ -90,8 +88,10 @@ def fitted(labelled: DataFrame) -> Rules:
     data = materialize(labelled.select(F.col("label").cast("double").alias("label"), "_statistics", array_to_vector("_statistics").alias("features")))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(data)
     rules = list(dict.fromkeys(path.splits[:depth] for tree in paths(forest.toDebugString) for path in tree for depth in range(1, len(path.splits) + 1)))
-    fires = data.select("label", array_to_vector(F.expr(f"array({', '.join(f'double({conjunction(rule, _FEATURES)})' for rule in rules)})")).alias("features"))
-    lasso = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=40).fit(materialize(fires))
+    fires = data.select("label", F.expr(f"array({', '.join(f'double({conjunction(rule, _FEATURES)})' for rule in rules)})").alias("fires"))
+    # Documents that fire the same rules are one row with their number as weight.
+    fires = fires.groupBy("label", "fires").agg(F.count("*").alias("n")).select("label", "n", array_to_vector("fires").alias("features"))
+    lasso = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=40, weightCol="n").fit(materialize(fires))
     return Rules(lasso.intercept, [(rule, weight) for rule, weight in zip(rules, lasso.coefficients.toArray().tolist()) if weight])
 
 
@@ -109,7 +109,7 @@ def _learned(table: DataFrame, labels: DataFrame, label: str) -> Rules:
     known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("label IN (0, 1)")
     known = known.groupBy("labelled").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other").drop("other")
     known = table.where(~held_out()).join(known, F.col("doc_id") == F.col("labelled"))
-    return fitted(known.orderBy(F.xxhash64("doc_id"), "_statistics").limit(SAMPLE).select("label", "_statistics"))
+    return fitted(known.select("label", "_statistics"))
 
 
 def scored(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:

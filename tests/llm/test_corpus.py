@@ -221,6 +221,13 @@ def test_all_certain_spans_are_examples(spark):
     assert pii._examples(table, "number").where("label = 0").agg(F.sum("n")).first()[0] == 10_500 + made
 
 
+def test_all_labels_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "fitted", lambda labelled: labelled.count())
+    table = spark.range(27_000).selectExpr("id AS doc_id", "array(double(id)) AS _statistics")
+    labels = spark.range(27_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    assert quality_classifier._learned(table, labels, "quality") == table.where(~quality_classifier.held_out()).count() > 20_000
+
+
 def test_phone_numbers_without_a_plus_and_rare_secrets(spark):
     """Phone numbers, order numbers and keys are made up. Few of the candidates are secrets."""
     key = lambda k: hashlib.sha256(str(k).encode()).hexdigest()[:32]
