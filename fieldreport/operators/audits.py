@@ -121,11 +121,16 @@ def orphan_rx(parsed: DataFrame, tests: DataFrame) -> DataFrame:
 def duplicate_test_records(user_tests: DataFrame) -> DataFrame:
     """Test ids on two or more rows: copies, distinct rows, statuses and tenants.
 
-    Exact copies collapse first (nulls equal), so the second aggregation counts
-    distinct rows without a distinct aggregate.
+    Most ids occur once. Counts per hash of an id leave them out before whole rows are held in
+    memory. Exact copies collapse next (nulls equal), so the last aggregation counts distinct rows
+    without a distinct aggregate.
     """
     cols = [f.name for f in schemas.USER_TESTS.fields]
-    rows = user_tests.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = user_tests.withColumn("_hash", F.xxhash64("test_id"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_hash")
+    # The repeated ids are the smaller side; a hash join spares sorting the tests.
+    several = hashed.join(repeated.hint("shuffle_hash"), "_hash", "left_semi")
+    rows = several.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return (rows.groupBy("test_id")
             .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                  F.sort_array(F.collect_set("status_code")).alias("status_codes"),

@@ -31,3 +31,13 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     assert "EqualTo(status_code,200)" in text and "GreaterThanOrEqual(camp_ts" in text
     scan = [line for line in text.splitlines() if "user_tests" in line and "ReadSchema" in line][0]
     assert "created_ts" not in scan.split("ReadSchema")[1]
+
+
+def test_tests_that_occur_once_are_left_out_before_whole_rows_are_compared(spark):
+    from fieldreport import schemas
+    from fieldreport.operators.audits import duplicate_test_records
+
+    found = duplicate_test_records(spark.createDataFrame([], schemas.USER_TESTS))
+    lines = found._jdf.queryExecution().analyzed().toString().splitlines()
+    whole = next(k for k, line in enumerate(lines) if "Aggregate [" in line and "doctor_name" in line)
+    assert any("LeftSemi" in line for line in lines[whole:])
