@@ -9,8 +9,10 @@ links, and linked texts form a class.
 
 In a small bucket all texts of different classes are compared with each other. In a large one each is
 compared with one text, its centre. Where several classes remain there, the texts go on to finer
-buckets with longer bands and new centres, until every bucket is small or of one class. So the
-comparisons grow with the texts and not with the square of a group.
+buckets with longer bands and new centres, until every bucket is small or of one class. This joins most
+texts with few comparisons, but can part two that are similar. So the texts of large buckets that
+still hold several classes are joined exactly at the end: two similar texts share one of their rarest
+shingles, and all pairs of different classes that do are compared.
 
 Defined results: equal texts share a class, whatever their length. A text without words, and a
 null text, is a class of its own row. Upper and lower case and the punctuation that closes a word
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldreport.llm.graph import components
@@ -211,6 +213,46 @@ def _pairs(members: DataFrame) -> DataFrame:
     return central.select(columns).union(small.select(columns)).dropDuplicates(["node", "centre"])
 
 
+def _rare_shingles(texts: DataFrame, idf, threshold: float) -> DataFrame:
+    """The rarest shingles of every text, so many that two similar texts have one in common.
+
+    Columns: node, shingle, left (the weight of it and all more frequent ones) and total (that of the text). The shared weight of two similar texts is at least threshold times the weight (total) of either. So the rarest shingle
+    that they share comes, in both, before the point from which less than that weight is left.
+    """
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch.column(1), LOOSE):
+                row, shingles, weights = weighted_shingles(words, idf.value)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.row, len(words)).take(pa.array(row)), pa.array(shingles.view(np.int64)), pa.array(weights, pa.float64())],
+                                                 ["node", "shingle", "weight"])
+
+    spelled = texts.select("node", "text").mapInArrow(spell, "node long, shingle long, weight double")
+    counted = spelled.join(spelled.groupBy("shingle").agg(F.count("*").alias("texts")), "shingle")
+    rest = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"left": F.sum("weight").over(rest), "total": F.sum("weight").over(Window.partitionBy("node"))})
+    # Shingles of one text only lead to no other. The tolerance covers rounding.
+    return ranked.where((F.col("left") >= (threshold - 1e-6) * F.col("total")) & (F.col("texts") > 1)).select("node", "shingle", "left", "total")
+
+
+def _exact_pairs(rare: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of texts of different classes that can be similar, with the columns of _pairs."""
+    members = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed_up = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    members = members.join(mixed_up, "shingle")
+    others = members.select("shingle", F.col("node").alias("centre"), F.col("root").alias("centre_root"), F.col("left").alias("centre_left"), F.col("total").alias("centre_total"))
+    pairs = members.join(others, "shingle").where("node < centre AND root <> centre_root")
+    # From their rarest common shingle on, both have at least the weight that similar texts of their weights share.
+    enough = F.least("left", "centre_left") >= (threshold / (1 + threshold) - 1e-6) * (F.col("total") + F.col("centre_total"))
+    return pairs.where(enough).select("node", "centre", "root", "centre_root").distinct()
+
+
+def _merged(roots: DataFrame, found: DataFrame, threshold: float, kept) -> DataFrame:
+    """The classes after the links among the compared pairs. Whole classes are joined by their roots."""
+    above = components(found.where(F.col("similarity") >= threshold).select(F.col("root").alias("a"), F.col("centre_root").alias("b")), kept)
+    lower = above.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    return kept(roots.join(lower, "root", "left").select("node", F.coalesce("above", "root").alias("root")).union(above))
+
+
 def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of each text that is similar to another: node and root.
 
@@ -223,6 +265,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         texts = scratch.kept(texts.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
         # The most connected text of a bucket is its first centre. Each text first meets only the most connected of its centres.
         buckets = scratch.kept(buckets.join(buckets.groupBy("node").agg(F.sum("size").alias("rank")), "node"))
+        large = buckets.where(F.col("size") > SMALL)
         centres = buckets.groupBy("band").agg(F.max(F.struct("rank", "node")).alias("centre"))
         first = buckets.join(centres, "band").groupBy("node").agg(F.max("centre")["node"].alias("centre")).where("node <> centre")
         seen = scratch.kept(_compared(scratch.kept(first), texts, idf))
@@ -232,15 +275,18 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             pairs = scratch.kept(_pairs(members).join(seen, ["node", "centre"], "left_anti"))
             found = scratch.kept(_compared(pairs, texts, idf))
             seen = seen.union(found.select(seen.columns))
-            # Whole classes are joined by their roots.
-            above = components(found.where(F.col("similarity") >= threshold).select(F.col("root").alias("a"), F.col("centre_root").alias("b")), scratch.kept)
-            lower = above.select(F.col("node").alias("root"), F.col("root").alias("above"))
-            roots = scratch.kept(roots.join(lower, "root", "left").select("node", F.coalesce("above", "root").alias("root")).union(above))
+            roots = _merged(roots, found, threshold, scratch.kept)
             left = scratch.kept(_open(buckets.where(F.col("size") > SMALL), roots).select("node").distinct())
             if rows == BANDS * ROWS or left.isEmpty():
-                return materialize(roots)
+                break
             rows = min(rows * 3 // 2, BANDS * ROWS)
             buckets = scratch.kept(_buckets(texts.join(left, "node", "left_semi"), idf, rows).withColumn("rank", F.xxhash64("node", F.lit(rows))))
+        left = scratch.kept(_open(large, roots).select("node").distinct())
+        if not left.isEmpty():
+            rare = scratch.kept(_rare_shingles(texts.join(left, "node", "left_semi"), idf, threshold))
+            pairs = scratch.kept(_exact_pairs(rare, roots, threshold).join(seen, ["node", "centre"], "left_anti"))
+            roots = _merged(roots, _compared(pairs, texts, idf), threshold, scratch.kept)
+        return materialize(roots)
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -72,7 +72,7 @@ def test_classes_of_a_large_group_equal_those_of_all_pairs(spark):
                 root[top(a)] = top(b)
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     assert all(top(a) == top(b) for a in found for b in (found[a],))
-    assert sum(found[a] == found[b] for a, b in links) >= 0.99 * len(links)
+    assert sum(found[a] == found[b] for a, b in links) >= 0.999 * len(links)
     alone = [(a, b) for a, b in links if a >= 600]
     assert sum(found[a] == found[b] for a, b in alone) >= 0.9 * len(alone) > 0
 
