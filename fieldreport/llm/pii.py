@@ -144,7 +144,7 @@ def _examples(table: DataFrame, name: str) -> DataFrame:
     found = spans.select("doc_id", "s.*", label.alias("label")).where("label IS NOT NULL")
     found = found if name == "secret" else found.union(_of_formats(table.sparkSession))
     fitting = F.xxhash64("start", "doc_id", "label") % 2 == 0
-    return found.groupBy(*FEATURES, "label", fitting.alias("fitting")).agg(F.count("*").alias("n"))
+    return found.groupBy(*FEATURES, "label", fitting.alias("fitting")).agg(F.count("*").alias("n")).sortWithinPartitions("label", *FEATURES)
 
 
 def learned(table: DataFrame, name: str) -> Judge | None:

@@ -28,6 +28,8 @@ from fieldreport.llm.words import EXACT, Words, hashed_words, mixed
 from fieldreport.session import materialize
 
 TREES, DEPTH, PENALTY = 20, 3, 0.002
+#: Labelled documents in one partition while a model is fitted.
+PART = 20_000
 
 #: Bytes counted as a share of all in words.
 _CLASSES = {"upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": b"0123456789", "marks": b".,;:!?", "symbols": b"#*$%&|<>=_{}[]\\/~^", "shouts": b"!"}
@@ -90,7 +92,7 @@ def fitted(labelled: DataFrame) -> Rules:
     rules = list(dict.fromkeys(path.splits[:depth] for tree in paths(forest.toDebugString) for path in tree for depth in range(1, len(path.splits) + 1)))
     fires = data.select("label", F.expr(f"array({', '.join(f'double({conjunction(rule, _FEATURES)})' for rule in rules)})").alias("fires"))
     # Documents that fire the same rules are one row with their number as weight.
-    fires = fires.groupBy("label", "fires").agg(F.count("*").alias("n")).select("label", "n", array_to_vector("fires").alias("features"))
+    fires = fires.groupBy("label", "fires").agg(F.count("*").alias("n")).sortWithinPartitions("label", "fires").select("label", "n", array_to_vector("fires").alias("features"))
     lasso = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, standardization=False, maxIter=40, weightCol="n").fit(materialize(fires))
     return Rules(lasso.intercept, [(rule, weight) for rule, weight in zip(rules, lasso.coefficients.toArray().tolist()) if weight])
 
@@ -109,7 +111,10 @@ def _learned(table: DataFrame, labels: DataFrame, label: str) -> Rules:
     known = labels.select(F.col("doc_id").alias("labelled"), F.col(label).alias("label")).where("label IN (0, 1)")
     known = known.groupBy("labelled").agg(F.min("label").alias("label"), F.max("label").alias("other")).where("label = other").drop("other")
     known = table.where(~held_out()).join(known, F.col("doc_id") == F.col("labelled"))
-    return fitted(known.select("label", "_statistics"))
+    known = materialize(known.select("doc_id", "label", "_statistics"))
+    # The forest draws rows by their place: a fixed order gives the same rules in every run.
+    parts = 1 + known.count() // PART
+    return fitted(known.repartition(parts, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "_statistics").select("label", "_statistics"))
 
 
 def scored(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
