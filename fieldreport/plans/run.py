@@ -226,14 +226,21 @@ def write_preset(run: MonthRun, preset: Preset, manifest: DataFrame, out: Public
     waterfall = materialize(run.waterfall(preset))
     shown = waterfall.drop(*preset.drops)
     styled = shown.withColumns({"fill": row_fill(F.col("designation")), "bold": row_bold(F.col("designation"))})
-    regions, off_role = run.region_summary(preset, waterfall), run.off_role(preset)
+    off_role = run.off_role(preset)
+
+    def write_regions() -> None:
+        # Some presets build their regions from the roster: once, for the report and for its widths.
+        regions = materialize(run.region_summary(preset, waterfall))
+        side_by_side(
+            lambda: out.write(run.column_widths(preset, waterfall, regions, off_role), f"{preset.name}/column_widths", ["report", "column"]),
+            lambda: out.write(regions, f"{preset.name}/region_summary", ["row_order"]))
+
     blocks = labels.region_blocks(waterfall, preset.reserved_labels)
     blocks = blocks.drop(*[c for c in preset.drops if c in blocks.columns])
     side_by_side(
         lambda: out.write(blocks, f"{preset.name}/region_blocks", ["row_order"], ["label"], small=True),
-        lambda: out.write(run.column_widths(preset, waterfall, regions, off_role), f"{preset.name}/column_widths", ["report", "column"]),
+        write_regions,
         lambda: out.write(styled, f"{preset.name}/waterfall", ["row_order"]),
-        lambda: out.write(regions, f"{preset.name}/region_summary", ["row_order"]),
         lambda: out.write(off_role, f"{preset.name}/off_role", ["emp_id"]),
         lambda: out.write(manifest, f"{preset.name}/manifest", []))
 

@@ -118,3 +118,14 @@ def test_an_assigned_run_replaces_other_presets_and_leaves_other_tenants(spark,
 
     assert moved in holders("cascade/waterfall") and moved not in holders("standard/waterfall")
     assert holders("standard/waterfall") == set(everyone[1:]) and holders("employee_doctor_report") == set(everyone)
+
+
+def test_regions_are_built_once_for_their_report_and_its_widths(spark, data_dir, monkeypatch):
+    from fieldreport.plans import run
+    from fieldreport.plans.context import job
+
+    month, seen = run.MonthRun(job(spark, os.path.join(data_dir, "sf0.001"))), []
+    monkeypatch.setattr(run.Publication, "write", lambda out, df, report, *rest, **more: seen.append((report, df)))
+    run.write_preset(month, run.PRESETS["reconciled"], month.manifest(), run.Publication(spark, month.job.as_of))
+    regions = dict(seen)["reconciled/region_summary"]
+    assert "Join" not in regions._jdf.queryExecution().analyzed().toString()
