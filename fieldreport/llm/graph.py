@@ -22,17 +22,18 @@ def components(edges: DataFrame, kept: Callable[[DataFrame], DataFrame] = materi
     with the logarithm of the longest path. kept writes every step to the checkpoint folder.
     """
     current = kept(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    if current.isEmpty():
-        return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    mark = None
-    while True:
+    while not _is_stars(current):
         both = current.union(current.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b"))
         current = kept(small.union(lowest.select("a", "low")).distinct())
-        new_mark = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if new_mark == mark:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        mark = new_mark
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root"))
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node, which hangs on no other. edges: distinct, with a > b."""
+    ends = edges.select("a", F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("b", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("a").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return nodes.where("above > 0 AND above + below > 1").isEmpty()

@@ -8,11 +8,11 @@ texts into one bucket. Pairs whose exact weighted Jaccard similarity reaches the
 links, and linked texts form a class.
 
 In a small bucket all texts of different classes are compared with each other. In a large one each is
-compared with one text, its centre. Where several classes remain there, the texts go on to finer
-buckets with longer bands and new centres, until every bucket is small or of one class. This joins most
-texts with few comparisons, but can part two that are similar. So the texts of large buckets that
-still hold several classes are joined exactly at the end: two similar texts share one of their rarest
-shingles, and all pairs of different classes that do are compared.
+compared with one text, its centre. Where several classes remain there, the texts go on once to finer
+buckets with longer bands and new centres. This joins most texts with few comparisons, but can part two
+that are similar. So the texts of large buckets that still hold several classes are joined exactly at
+the end: two similar texts share one of their rarest shingles, and all pairs of different classes that
+do are compared.
 
 Defined results: equal texts share a class, whatever their length. A text without words, and a
 null text, is a class of its own row. Upper and lower case and the punctuation that closes a word
@@ -37,6 +37,8 @@ from fieldreport.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
+#: Samples in a band of the finer buckets.
+FINER = 3 * ROWS
 #: Words in fewer documents than this share all count as rarest; at most
 #: 1 / SHARE times the mean number of distinct words per document are more frequent.
 SHARE = 0.01
@@ -261,7 +263,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.select(F.xxhash64("text").alias("node"), "text")
     idf = docs.sparkSession.sparkContext.broadcast(Idf(docs))  # bounded by SHARE
     with Scratch(docs.sparkSession) as scratch:
-        rows, buckets = ROWS, scratch.kept(_buckets(texts, idf, ROWS))
+        buckets = scratch.kept(_buckets(texts, idf, ROWS))
         texts = scratch.kept(texts.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
         # The most connected text of a bucket is its first centre. Each text first meets only the most connected of its centres.
         buckets = scratch.kept(buckets.join(buckets.groupBy("node").agg(F.sum("size").alias("rank")), "node"))
@@ -269,20 +271,20 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         centres = buckets.groupBy("band").agg(F.max(F.struct("rank", "node")).alias("centre"))
         first = buckets.join(centres, "band").groupBy("node").agg(F.max("centre")["node"].alias("centre")).where("node <> centre")
         seen = scratch.kept(_compared(scratch.kept(first), texts, idf))
-        roots = scratch.kept(components(seen.where(F.col("similarity") >= threshold).select(F.col("node").alias("a"), F.col("centre").alias("b")), scratch.kept))
-        while True:
-            members = scratch.kept(_open(buckets, roots))
-            pairs = scratch.kept(_pairs(members).join(seen, ["node", "centre"], "left_anti"))
+        roots = components(seen.where(F.col("similarity") >= threshold).select(F.col("node").alias("a"), F.col("centre").alias("b")), scratch.kept)
+
+        def met(buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+            """The classes and the compared pairs after the texts of these buckets have met."""
+            pairs = scratch.kept(_pairs(scratch.kept(_open(buckets, roots))).join(seen, ["node", "centre"], "left_anti"))
             found = scratch.kept(_compared(pairs, texts, idf))
-            seen = seen.union(found.select(seen.columns))
-            roots = _merged(roots, found, threshold, scratch.kept)
-            left = scratch.kept(_open(buckets.where(F.col("size") > SMALL), roots).select("node").distinct())
-            if rows == BANDS * ROWS or left.isEmpty():
-                break
-            rows = min(rows * 3 // 2, BANDS * ROWS)
-            buckets = scratch.kept(_buckets(texts.join(left, "node", "left_semi"), idf, rows).withColumn("rank", F.xxhash64("node", F.lit(rows))))
+            return _merged(roots, found, threshold, scratch.kept), seen.union(found.select(seen.columns))
+
+        roots, seen = met(buckets)
         left = scratch.kept(_open(large, roots).select("node").distinct())
         if not left.isEmpty():
+            finer = _buckets(texts.join(left, "node", "left_semi"), idf, FINER)
+            roots, seen = met(scratch.kept(finer.withColumn("rank", F.xxhash64("node", F.lit(FINER)))))
+            left = scratch.kept(_open(large, roots).select("node").distinct())
             rare = scratch.kept(_rare_shingles(texts.join(left, "node", "left_semi"), idf, threshold))
             pairs = scratch.kept(_exact_pairs(rare, roots, threshold).join(seen, ["node", "centre"], "left_anti"))
             roots = _merged(roots, _compared(pairs, texts, idf), threshold, scratch.kept)

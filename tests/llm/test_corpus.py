@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldreport.llm import bpe, decontamination, graph, html_text, lattice_lm, near_dedup, pii, quality_classifier, quality_rules, substring_dedup, url_filter
 from fieldreport.llm.queries import PIECE_FILE, URL_RULES, rank_file
+from fieldreport.session import materialize
 from made_up import odd_texts, prose
 
 def test_near_duplicates(docs, none):
@@ -83,6 +84,23 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {k: 0 for k in range(1, 41)} | {k: 100 for k in range(101, 130)}
 
 
+def test_components_of_stars_take_no_further_step(spark):
+    edges, steps = [(100, k) for k in range(101, 130)] + [(1, 0)], []
+    found = graph.components(spark.createDataFrame(edges, "a long, b long"), lambda table: steps.append(table) or materialize(table))
+    assert dict(found.collect()) == {1: 0} | {k: 100 for k in range(101, 130)}
+    assert len(steps) == 1
+
+
+def test_large_buckets_of_several_classes_are_refined_once(spark, monkeypatch):
+    """However long the bands, all these texts share a bucket; only the last two are similar."""
+    texts = [prose(50 + k, 100) for k in range(12)]
+    texts.append(texts[-1] + " more")
+    docs, rounds = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), []
+    monkeypatch.setattr(near_dedup, "_buckets", lambda texts, idf, rows: rounds.append(rows) or docs.selectExpr("xxhash64(text) AS node", "7L AS band", "13L AS size"))
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == {k: min(k, 11) for k in range(13)}
+    assert len(rounds) == 2
+
+
 def test_masks_find_every_tolerated_overlap():
     from itertools import combinations
 
