@@ -27,11 +27,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes that may begin a white-space character or another one that ends no run of blanks.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
 #: Bytes of distinct words in one recursive query, which bounds its memory.
-WORD_BYTES_PER_QUERY = 400_000
+WORD_BYTES_PER_QUERY = 100_000
 #: Words and pieces of text whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 200_000
-#: Bytes of text between two recursive queries.
-TEXT_PER_ROUND = 4_000_000
+REMEMBERED = 100_000
+#: Bytes of text that are encoded at once. An executor holds the pieces of so much text for each of its tasks.
+TEXT_PER_ROUND = 1_000_000
 
 ENCODE_SQL = """
 WITH RECURSIVE step(word, place, id, done) AS (
@@ -80,9 +80,7 @@ class Codec:
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
         #: Packed ids and decoded bytes of words, and of pieces made of whole words.
-        self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.ids: dict[str, bytes] = {}
-        self.decoded: dict[str, bytes] = {}
+        self.known: dict[str, tuple[bytes, bytes]] = {}
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._register("m", pair=np.array([m[0] for m in merges], np.int64), merged=np.array([m[1] for m in merges], np.int32))
         self._register("v", id=pa.array(ranks.values(), pa.int32()), token=pa.array(ranks, pa.binary()))
@@ -128,31 +126,28 @@ class Codec:
     def learn(self, pieces: set[str]) -> None:
         """Remember the ids and the decoded bytes of pieces, each made of whole words."""
         words = {piece: self._split(piece) for piece in pieces}
-        new = list({word for row in words.values() for word in row}.difference(self.words))
+        new = list({word for row in words.values() for word in row}.difference(self.known))
         if new:
             in_bytes = [word.encode() for word in new]
             ranks = list(map(self.ranks.get, in_bytes))  # a word that is a token is not taken apart
             rest = iter(self.encode([word for word, rank in zip(in_bytes, ranks) if rank is None]))
             ids = [next(rest) if rank is None else rank.to_bytes(4, "little") for rank in ranks]
-            self.words.update(zip(new, zip(ids, self.decode(ids))))
+            self.known.update(zip(new, zip(ids, self.decode(ids))))
         for piece, row in words.items():
-            found = [self.words[word] for word in row]
-            self.ids[piece], self.decoded[piece] = found[0] if len(row) == 1 else (b"".join([x[0] for x in found]), b"".join([x[1] for x in found]))
+            if len(row) > 1:
+                ids, decoded = zip(*[self.known[word] for word in row])
+                self.known[piece] = b"".join(ids), b"".join(decoded)
 
     def close(self) -> None:
         """Give all memory back."""
         self.db.close()
-        for known in (self.words, self.ids, self.decoded):
-            known.clear()
+        self.known.clear()
         pa.default_memory_pool().release_unused()
 
     def forget(self) -> None:
         """Start anew where more is remembered than REMEMBERED."""
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-            self.decoded.clear()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
 
 
 def pieces_of(texts: pa.LargeBinaryArray) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -206,8 +201,9 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
             pieces = pieces.dictionary_encode()
             distinct = pieces.dictionary.to_pylist()
             codec.forget()
-            codec.learn(set(distinct).difference(codec.ids))
-            ids, decoded = [_joined([known[piece] for piece in distinct], pieces.indices, firsts) for known in (codec.ids, codec.decoded)]
+            codec.learn(set(distinct).difference(codec.known))
+            found = [codec.known[piece] for piece in distinct]
+            ids, decoded = [_joined([each[k] for each in found], pieces.indices, firsts) for k in (0, 1)]
             n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([keys, n_tokens, ids, decoded], schema=schema)
         # The worker goes on to other tasks, which need the memory.

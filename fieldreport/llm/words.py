@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed at once; a longer text is hashed alone.
-CHUNK_BYTES = 1 << 20
+#: Bytes of text that are hashed at once; a longer text is hashed alone. Their arrays take some hundred times as much.
+CHUNK_BYTES = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C13
 _MASK = (1 << 64) - 1

@@ -3,15 +3,18 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from fieldreport.llm import bpe, decontamination, graph, html_text, lattice_lm, near_dedup, pii, quality_classifier, quality_rules, substring_dedup, url_filter
 from fieldreport.llm.queries import PIECE_FILE, URL_RULES, rank_file
+from fieldreport.llm.words import hashed_words
 from fieldreport.session import materialize
 from made_up import odd_texts, prose
 
@@ -312,6 +315,18 @@ def test_bpe_matches_the_installed_tokenizer(docs, none):
     assert bpe.encoded(none, rank_file()).count() == 0
 
 
+def test_large_columns_of_text_take_little_memory():
+    texts = pa.array([prose(k, 2000) for k in range(500)], pa.large_binary())
+    batch = pa.RecordBatch.from_arrays([pa.array(range(500)), texts], ["doc_id", "text"])
+    assert texts.nbytes > 3_000_000 and sum(len(part) for _, part in bpe._rounds(iter([batch]))) == 500
+    assert all(part.nbytes <= 1_100_000 for _, part in bpe._rounds(iter([batch])))
+    tracemalloc.start()
+    n_words = sum(len(found.hashes) for found in hashed_words(texts))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_words == 500 * 2000 and most < 12_000_000
+
+
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
