@@ -42,15 +42,17 @@ class Publication:
     def write(self, df: DataFrame, report: str, sort: list[str], by: list[str] | None = None, small: bool = False) -> None:
         """Write a report per tenant, and per value of the columns `by`; large tenants are split over tasks.
 
-        `small` says that there are many folders of few rows each. Opening files takes most of the time then, so
-        the folders are dealt out whole over all cores, however few bytes they hold.
+        `small` says that there are many folders of few rows each. Making files and folders takes most of the time
+        then, so the folders are dealt out whole over all cores, however few bytes they hold. Those of one tenant
+        stay together: their common parent folders are made once and put in place whole.
         """
         folders = ["month", "tenant_id", "run", *(by or [])]
         out = df.withColumns({"month": F.lit(self.month), "run": F.lit(self.run)})
         cores = df.sparkSession.sparkContext.defaultParallelism
-        out = out.repartition(4 * cores, "tenant_id", *(by or [])) if small else out.hint("rebalance", "tenant_id")
-        # Tasks put their files in place themselves: nobody reads them before `finish`.
-        writer = out.sortWithinPartitions(*folders, *sort).write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        out = out.repartitionByRange(4 * cores, "tenant_id", *(by or [])) if small else out.hint("rebalance", "tenant_id")
+        # Tasks put their files in place themselves, as nobody reads them before `finish`. Small folders are moved
+        # at the end instead, a tenant's at once, which saves making each of them a second time.
+        writer = out.sortWithinPartitions(*folders, *sort).write.option("mapreduce.fileoutputcommitter.algorithm.version", "1" if small else "2")
         writer.mode("append").partitionBy(*folders).parquet(f"{self.out}/{report}")
         self.reports.append(report)
 

@@ -45,6 +45,18 @@ def test_small_folders_are_written_by_many_tasks_one_file_each(spark):
     assert published(spark, "made_up_blocks").count() == 200
 
 
+def test_small_folders_of_a_tenant_are_written_together(spark):
+    import datetime as dt
+    from pathlib import Path
+
+    rows = spark.range(2000).selectExpr("string(id % 100) AS tenant_id", "string(id div 100) AS label", "id AS n")
+    Publication(spark, dt.date(2026, 5, 1)).write(rows, "made_up_tenants", ["n"], ["label"], small=True)
+    folder = Path(output_dir(spark), "made_up_tenants")
+    files = [f.relative_to(folder).parts for f in folder.rglob("part-*.parquet")]
+    parents = {(tenant, name.split("-")[1]) for _, tenant, *_, name in files}
+    assert len(files) == 2000 and len(parents) <= 100 + 4 * spark.sparkContext.defaultParallelism
+
+
 def test_steps_run_at_the_same_time_and_pass_errors_on(spark):
     both = threading.Barrier(2)
     side_by_side(lambda: both.wait(30), lambda: both.wait(30))
