@@ -1,10 +1,10 @@
 """Byte-level BPE encoding and decoding of whole document texts.
 
-Spark spreads the documents; each task splits its texts into pre-tokens and hands the distinct
-ones to an in-process DuckDB. There a recursive query keeps one row per word and token
-position, joins neighbouring tokens with the merge table and contracts each word's pair of
-lowest rank, leftmost first, until no pair can merge. Decoding joins ids with the vocabulary
-and concatenates the tokens by an ordered aggregate.
+Spark spreads the documents; each task splits its texts into pre-tokens and hands those it does
+not remember to an in-process DuckDB. There a recursive query keeps one row per word, its tokens
+written as one character each, finds each word's pair of lowest rank with the merge table and
+replaces it, leftmost first, until no pair can merge. Decoding joins ids with the vocabulary and
+puts the tokens end to end.
 
 Defined results: a null text counts as empty and has no tokens; repeated rows each get a row;
 an empty table gives an empty result.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import compress
 
 import duckdb
 import numpy as np
@@ -26,42 +27,31 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes that may begin a white-space character or another one that ends no run of blanks.
 _MAYBE_SPACE = np.isin(np.arange(256), [*range(33), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3])
+#: ASCII letters, and the ASCII characters that end a run of letters.
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_NO_LETTER = ~_LETTER & (np.arange(256) < 128)
 #: Bytes of distinct words in one recursive query, which bounds its memory.
 WORD_BYTES_PER_QUERY = 100_000
-#: Words and pieces of text whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 100_000
+#: Words whose ids a task remembers; beyond that it forgets those that came only once.
+REMEMBERED = 200_000
 #: Bytes of text that are encoded at once. An executor holds the pieces of so much text for each of its tasks.
 TEXT_PER_ROUND = 1_000_000
 
 ENCODE_SQL = """
-WITH RECURSIVE step(word, place, id, done) AS (
-  SELECT word, place, id, false FROM letters
+WITH RECURSIVE step(word, text, done) AS (
+  SELECT word, text, false FROM words
   UNION ALL (
-  WITH live AS (
-    SELECT word, place, id, lead(id) OVER o AS next_id, lead(word) OVER o AS next_word,
-           lead(place) OVER o AS next_place
-    FROM step WHERE NOT done WINDOW o AS (ORDER BY place)),
-  pairs AS (
-    SELECT word, place, next_place, merged
-    FROM live JOIN merges ON pair = (id::BIGINT << 32) | next_id WHERE word = next_word),
-  best AS (SELECT word, min(merged) AS merged FROM pairs GROUP BY word),
-  hits AS (
-    SELECT word, place, next_place, merged, row_number() OVER o AS nth,
-           place IS DISTINCT FROM lag(next_place) OVER o AS opens
-    FROM pairs SEMI JOIN best USING (word, merged) WINDOW o AS (ORDER BY place)),
-  chosen AS (  -- of pairs that overlap, as in a run of one letter, every other one from the left
-    SELECT * FROM (SELECT *, max(CASE WHEN opens THEN nth END) OVER (ORDER BY place) AS first FROM hits)
-    WHERE (nth - first) % 2 = 0)
-  SELECT live.word, live.place, coalesce(chosen.merged, live.id), best.word IS NULL
-  FROM live LEFT JOIN best ON live.word = best.word LEFT JOIN chosen ON live.place = chosen.place
-  WHERE live.place NOT IN (SELECT next_place FROM chosen)))
-SELECT word, id FROM step WHERE done ORDER BY place
+  WITH live AS (SELECT word, text, string_split(text, '') AS ids FROM step WHERE NOT done),
+  pairs AS (SELECT word, unnest(ids[:-2]) || unnest(ids[2:]) AS pair, unnest(range(len(ids) - 1)) AS place FROM live),
+  best AS (
+    SELECT word, min(merged) AS merged, arg_min(pair, merged::BIGINT << 32 | place) AS pair
+    FROM pairs JOIN merges USING (pair) GROUP BY word)
+  SELECT word, CASE WHEN pair IS NULL THEN text ELSE replace(text, pair, chr(merged)) END, pair IS NULL
+  FROM live LEFT JOIN best USING (word)))
+SELECT text FROM step WHERE done ORDER BY word
 """
 
-DECODE_SQL = """
-SELECT string_agg(hex(token), '' ORDER BY place) AS text, word
-FROM ids JOIN vocabulary USING (id) GROUP BY word
-"""
+DECODE_SQL = "SELECT token FROM ids LEFT JOIN vocabulary USING (id) ORDER BY place"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -70,19 +60,40 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _joined(parts: pa.LargeBinaryArray, firsts: np.ndarray) -> pa.LargeBinaryArray:
+    """The parts from each of firsts up to the next one, end to end."""
+    ends = np.frombuffer(parts.buffers()[1], np.int64)[firsts]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(firsts) - 1, [None, pa.py_buffer(ends), parts.buffers()[2]])
+
+
+def _letters(ids: np.ndarray) -> str:
+    """One character for each id, in the order of the ids, without the zero character and surrogates."""
+    codes = ids.astype("<u4") + 0x800
+    return (codes + 0x800 * (codes >= 0xD800).astype("<u4")).tobytes().decode("utf-32-le")
+
+
+def _ids(letters: str) -> np.ndarray:
+    """The ids that _letters wrote."""
+    codes = np.frombuffer(letters.encode("utf-32-le"), "<u4")
+    return codes - 0x800 - 0x800 * (codes >= 0xE000).astype("<u4")
+
+
 class Codec:
     """Encodes and decodes distinct words with the tables of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        merges = [(a << 32 | b, rank) for token, rank in ranks.items() for cut in range(1, len(token))
-                  if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None]
+        merges = np.array([(a, b, rank) for token, rank in ranks.items() for cut in range(1, len(token))
+                           if (a := ranks.get(token[:cut])) is not None and (b := ranks.get(token[cut:])) is not None], np.int64)
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN)
-        #: Packed ids and decoded bytes of words, and of pieces made of whole words.
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        #: The row of each remembered word, in order; the rows' packed ids and decoded bytes; whether the word came again in a later round.
+        self.known: dict[str, int] = {}
+        self.ids = self.decoded = pa.array([], pa.large_binary())
+        self.again = np.zeros(0, bool)
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self._register("m", pair=np.array([m[0] for m in merges], np.int64), merged=np.array([m[1] for m in merges], np.int32))
+        pairs = _letters(merges[:, :2].ravel())
+        self._register("m", pair=[pairs[k : k + 2] for k in range(0, len(pairs), 2)], merged=pa.array(map(ord, _letters(merges[:, 2])), pa.int32()))
         self._register("v", id=pa.array(ranks.values(), pa.int32()), token=pa.array(ranks, pa.binary()))
         self.db.execute("CREATE TABLE merges AS FROM m")
         self.db.execute("CREATE TABLE vocabulary AS FROM v")
@@ -90,68 +101,78 @@ class Codec:
     def _register(self, name: str, **columns) -> None:
         self.db.register(name, pa.table(columns))
 
-    def encode(self, words: list[bytes]) -> list[bytes]:
+    def encode(self, words: list[bytes]) -> pa.LargeBinaryArray:
         """Packed token ids of each word."""
-        out: list[bytes] = []
+        out = [pa.array([], pa.large_binary())]
         first, sizes = 0, np.cumsum([0, *map(len, words)])
         while first < len(words):
             last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + WORD_BYTES_PER_QUERY, "right")) - 1)
-            out += self._encode(words[first:last])
+            out.append(self._encode(words[first:last]))
             first = last
-        return out
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        letters = np.frombuffer(b"".join(words), np.uint8)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), list(map(len, words)))
-        self._register("letters", word=word, place=np.arange(len(letters), dtype=np.int32), id=self.of_byte[letters])
-        found = self.db.execute(ENCODE_SQL).fetchnumpy()
-        ids = np.asarray(found["id"], "<u4").tobytes()
-        ends = (4 * np.searchsorted(found["word"], np.arange(len(words) + 1))).tolist()
-        return [ids[a:b] for a, b in zip(ends, ends[1:])]
-
-    def decode(self, ids: list[bytes]) -> list[bytes]:
+        return pa.concat_arrays(out)
+
+    def _encode(self, words: list[bytes]) -> pa.LargeBinaryArray:
+        letters = _letters(self.of_byte[np.frombuffer(b"".join(words), np.uint8)])
+        ends = np.cumsum([0, *map(len, words)]).tolist()
+        self._register("words", word=np.arange(len(words), dtype=np.int32), text=[letters[a:b] for a, b in zip(ends, ends[1:])])
+        texts = [text for text, in self.db.execute(ENCODE_SQL).fetchall()]
+        ends = 4 * np.cumsum([0, *map(len, texts)])
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(_ids("".join(texts)))])
+
+    def decode(self, packed: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The bytes that each list of packed token ids stands for; ids outside the vocabulary give nothing."""
-        texts, all_ids = [b""] * len(ids), np.frombuffer(b"".join(ids), "<u4")
-        if len(all_ids):
-            self._register("ids", word=np.repeat(np.arange(len(ids), dtype=np.int32), [len(x) // 4 for x in ids]),
-                           place=np.arange(len(all_ids), dtype=np.int32), id=all_ids.astype(np.int32))
-            for text, word in self.db.execute(DECODE_SQL).fetchall():
-                texts[word] = bytes.fromhex(text)
-        return texts
+        all_ids = np.frombuffer(b"".join(packed.to_pylist()), "<i4")
+        self._register("ids", place=np.arange(len(all_ids), dtype=np.int32), id=all_ids)
+        tokens = self.db.sql(DECODE_SQL).to_arrow_table().column(0).cast(pa.large_binary()).combine_chunks()
+        return _joined(tokens, np.cumsum([0, *pc.divide(pc.binary_length(packed), 4).to_pylist()]))
+
+    def look_up(self, pieces: list[str]) -> pa.LargeListArray:
+        """The rows of `ids` and `decoded` that hold each piece's words; new words are learned first."""
+        rows = np.array([self.known.get(piece, -1) for piece in pieces], np.int32)
+        is_known = rows >= 0
+        words = [self._split(pieces[k]) for k in np.flatnonzero(~is_known).tolist()]
+        self.again[rows[is_known]] = True
+        self._learn({word for row in words for word in row}.difference(self.known))
+        n_words = np.ones(len(pieces), np.int64)
+        n_words[~is_known] = list(map(len, words))
+        of_known = np.repeat(is_known, n_words)
+        found = np.empty(len(of_known), np.int32)
+        found[of_known] = rows[is_known]
+        found[~of_known] = [self.known[word] for row in words for word in row]
+        return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(n_words)), found)
 
     def _split(self, piece: str) -> list[str]:
         letters = piece[1:] if piece[0] == " " else piece
         return [piece] if letters.isascii() and letters.isalpha() else self.split.findall(piece)
 
-    def learn(self, pieces: set[str]) -> None:
-        """Remember the ids and the decoded bytes of pieces, each made of whole words."""
-        words = {piece: self._split(piece) for piece in pieces}
-        new = list({word for row in words.values() for word in row}.difference(self.known))
-        if new:
-            in_bytes = [word.encode() for word in new]
-            ranks = list(map(self.ranks.get, in_bytes))  # a word that is a token is not taken apart
-            rest = iter(self.encode([word for word, rank in zip(in_bytes, ranks) if rank is None]))
-            ids = [next(rest) if rank is None else rank.to_bytes(4, "little") for rank in ranks]
-            self.known.update(zip(new, zip(ids, self.decode(ids))))
-        for piece, row in words.items():
-            if len(row) > 1:
-                ids, decoded = zip(*[self.known[word] for word in row])
-                self.known[piece] = b"".join(ids), b"".join(decoded)
+    def _learn(self, words: set[str]) -> None:
+        if words:
+            tokens = [word for word in words if word.encode() in self.ranks]  # a word that is a token is not taken apart
+            others = list(words.difference(tokens))
+            ids = pa.concat_arrays([pa.array([self.ranks[word.encode()].to_bytes(4, "little") for word in tokens], pa.large_binary()),
+                                    self.encode([word.encode() for word in others])])
+            self.known.update(zip(tokens + others, range(len(self.known), len(self.known) + len(words))))
+            self.ids, self.decoded = pa.concat_arrays([self.ids, ids]), pa.concat_arrays([self.decoded, self.decode(ids)])
+            self.again = np.append(self.again, np.zeros(len(words), bool))
+
+    def forget(self) -> None:
+        """Where more is remembered than REMEMBERED, keep only words that came again, or none if these are many."""
+        if len(self.known) > REMEMBERED:
+            kept = self.again if 2 * self.again.sum() < REMEMBERED else np.zeros(len(self.again), bool)
+            self.known = {word: row for row, word in enumerate(compress(self.known, kept.tolist()))}
+            self.ids, self.decoded = self.ids.filter(pa.array(kept)), self.decoded.filter(pa.array(kept))
+            self.again = np.zeros(len(self.known), bool)
 
     def close(self) -> None:
         """Give all memory back."""
         self.db.close()
         self.known.clear()
+        self.ids = self.decoded = None
         pa.default_memory_pool().release_unused()
 
-    def forget(self) -> None:
-        """Start anew where more is remembered than REMEMBERED."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-
 
 def pieces_of(texts: pa.LargeBinaryArray) -> tuple[pa.LargeStringArray, np.ndarray]:
-    """The texts cut before each blank that belongs to the next word, which no word crosses.
+    """The texts cut before each blank that belongs to the next word and after runs of letters, which no word crosses.
 
     Returns all pieces, and the number of pieces before each text and at the end.
     """
@@ -160,19 +181,13 @@ def pieces_of(texts: pa.LargeBinaryArray) -> tuple[pa.LargeStringArray, np.ndarr
     edges = edges - edges[0]
     begins = np.zeros(len(data) + 1, bool)
     begins[: max(len(data) - 1, 0)] = (data[:-1] == 32) & ~_MAYBE_SPACE[data[1:]]
+    begins[1 : len(data)] |= _LETTER[data[:-1]] & _NO_LETTER[data[1:]]
     begins[edges] = True
     bounds = np.flatnonzero(begins)
     pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data))
     return pieces, np.searchsorted(bounds, edges)
 
 
-def _joined(parts: list[bytes], indices: pa.Array, firsts: np.ndarray) -> pa.BinaryArray:
-    """For each text, the parts that its indices name, end to end."""
-    found = pa.array(parts, pa.large_binary()).take(indices)
-    ends = np.frombuffer(found.buffers()[1], np.int64)[firsts]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(firsts) - 1, [None, pa.py_buffer(ends), found.buffers()[2]]).cast(pa.binary())
-
-
 def _rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.LargeBinaryArray]]:
     """Keys and texts of a few documents at a time."""
     for batch in batches:
@@ -199,11 +214,10 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
         for keys, texts in _rounds(batches):
             pieces, firsts = pieces_of(texts)
             pieces = pieces.dictionary_encode()
-            distinct = pieces.dictionary.to_pylist()
             codec.forget()
-            codec.learn(set(distinct).difference(codec.known))
-            found = [codec.known[piece] for piece in distinct]
-            ids, decoded = [_joined([each[k] for each in found], pieces.indices, firsts) for k in (0, 1)]
+            words = codec.look_up(pieces.dictionary.to_pylist()).take(pieces.indices)
+            firsts = words.offsets.to_numpy()[firsts]
+            ids, decoded = [_joined(parts.take(words.values), firsts).cast(pa.binary()) for parts in (codec.ids, codec.decoded)]
             n_tokens = pc.divide(pc.binary_length(ids), 4).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([keys, n_tokens, ids, decoded], schema=schema)
         # The worker goes on to other tasks, which need the memory.

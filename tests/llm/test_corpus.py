@@ -315,6 +315,24 @@ def test_bpe_matches_the_installed_tokenizer(docs, none):
     assert bpe.encoded(none, rank_file()).count() == 0
 
 
+def test_words_that_come_again_are_taken_apart_once(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 50)
+    ranks = bpe.read_ranks(rank_file())
+    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codec, taken_apart = bpe.Codec(ranks), Counter()
+    encode = codec.encode
+    monkeypatch.setattr(codec, "encode", lambda words: taken_apart.update(words) or encode(words))
+    often = [" zq" + letter * n for letter in "aeé" for n in (3, 4, 5)] + ["=-" * 300 + "=" * 301]
+    for k in range(6):
+        codec.forget()
+        pieces = often + [f" xq{chr(97 + k)}{chr(97 + n)}vw.\n" for n in range(25)]
+        found = codec.look_up(pieces).to_pylist()
+        for piece, rows in zip(pieces, found):
+            assert np.frombuffer(b"".join(codec.ids[row].as_py() for row in rows), "<u4").tolist() == encoding.encode_ordinary(piece)
+            assert b"".join(codec.decoded[row].as_py() for row in rows) == piece.encode()
+    assert len(taken_apart) > 150 and {taken_apart[word.encode()] for word in often} == {1}
+
+
 def test_large_columns_of_text_take_little_memory():
     texts = pa.array([prose(k, 2000) for k in range(500)], pa.large_binary())
     batch = pa.RecordBatch.from_arrays([pa.array(range(500)), texts], ["doc_id", "text"])
